@@ -44,7 +44,7 @@ def _money_text(cents: str) -> str:
     return f"CASE WHEN {cents} IS NULL THEN NULL ELSE format('{{:,.2f}}', CAST({cents} AS DOUBLE) / 100) END"
 
 
-_ENRICHED = f"""
+ENRICHED_CTE = f"""
 enriched AS (
   SELECT p.product_name, p.category, s.transaction_id, s.quantity,
          {_parsed('s.transaction_date')} AS transaction_date, s.price, st.store_id,
@@ -77,9 +77,9 @@ typed AS (
   SELECT * FROM checked WHERE reject_reason IS NULL
 )"""
 
-ENRICHED_SALES_SQL = f"WITH {_ENRICHED} SELECT {_ENRICHED_COLUMNS} FROM enriched"
+ENRICHED_SALES_SQL = f"WITH {ENRICHED_CTE} SELECT {_ENRICHED_COLUMNS} FROM enriched"
 
-ENRICHED_STORE_DETAILS_SQL = f"""WITH {_ENRICHED}
+ENRICHED_STORE_DETAILS_SQL = f"""WITH {ENRICHED_CTE}
 SELECT transaction_id, store_name, location, product_name, category, quantity, transaction_date, price FROM enriched"""
 
 JOIN_PRODUCTS_SQL = """
@@ -90,12 +90,12 @@ JOIN_STORES_SQL = """
 SELECT s.transaction_id, s.store_id, s.product_id, s.quantity, s.transaction_date, s.price
 FROM transactions s JOIN stores st ON s.store_id = st.store_id"""
 
-LINE_REVENUE_SQL = f"""WITH {_ENRICHED}
+LINE_REVENUE_SQL = f"""WITH {ENRICHED_CTE}
 SELECT {_ENRICHED_COLUMNS}, CAST(line_cents AS DOUBLE) / 100 AS line_revenue FROM enriched"""
 
 PRICE_BANDS_SQL = f"SELECT transaction_id, price, {_band('price')} AS price_category FROM transactions"
 
-INVALID_PRICES_SQL = f"""WITH {_ENRICHED}
+INVALID_PRICES_SQL = f"""WITH {ENRICHED_CTE}
 SELECT {_ENRICHED_COLUMNS}, CASE WHEN price IS NULL THEN 'null_price' ELSE 'negative_price' END AS reason
 FROM enriched WHERE price IS NULL OR price < 0"""
 
@@ -121,10 +121,10 @@ SELECT CAST(count(*) AS BIGINT) AS sale_rows,
              JOIN stores st ON s.store_id = st.store_id) AS BIGINT) AS enriched_rows
 FROM flags"""
 
-REVENUE_BY_STORE_CATEGORY_SQL = f"""WITH {_ENRICHED}
+REVENUE_BY_STORE_CATEGORY_SQL = f"""WITH {ENRICHED_CTE}
 SELECT store_id, category, CAST(sum(line_cents) AS DOUBLE) / 100 AS total_revenue FROM enriched GROUP BY store_id, category"""
 
-REVENUE_FORMATTED_SQL = f"""WITH {_ENRICHED}
+REVENUE_FORMATTED_SQL = f"""WITH {ENRICHED_CTE}
 SELECT store_id, category, {_money_text('sum(line_cents)')} AS total_revenue FROM enriched GROUP BY store_id, category"""
 
 REVENUE_BY_STORE_CATEGORY_DEDUP_SQL = f"""
@@ -133,41 +133,41 @@ SELECT st.store_id, p.category, CAST(sum(CAST(s.quantity AS BIGINT) * {_cents('s
 FROM s JOIN p ON s.product_id = p.product_id JOIN st ON s.store_id = st.store_id
 GROUP BY st.store_id, p.category"""
 
-MONTHLY_QUANTITY_SQL = f"""WITH {_ENRICHED}
+MONTHLY_QUANTITY_SQL = f"""WITH {ENRICHED_CTE}
 SELECT CAST(year(transaction_date) AS INTEGER) AS year, CAST(month(transaction_date) AS INTEGER) AS month, category,
        CAST(sum(quantity) AS BIGINT) AS total_quantity_sold
 FROM enriched GROUP BY 1, 2, 3 ORDER BY 1 NULLS FIRST, 2 NULLS FIRST, 3 NULLS FIRST"""
 
-MONTHLY_REVENUE_BY_CATEGORY_SQL = f"""WITH {_ENRICHED}
+MONTHLY_REVENUE_BY_CATEGORY_SQL = f"""WITH {ENRICHED_CTE}
 SELECT CAST(year(transaction_date) AS INTEGER) AS year, CAST(month(transaction_date) AS INTEGER) AS month, category,
        CAST(sum(line_cents) AS DOUBLE) / 100 AS revenue
 FROM enriched GROUP BY 1, 2, 3"""
 
-REVENUE_BY_STORE_SQL = f"""WITH {_ENRICHED}
+REVENUE_BY_STORE_SQL = f"""WITH {ENRICHED_CTE}
 SELECT store_id, CAST(sum(line_cents) AS DOUBLE) / 100 AS revenue, CAST(sum(quantity) AS BIGINT) AS units,
        CAST(count(*) AS BIGINT) AS sale_lines
 FROM enriched GROUP BY store_id"""
 
-REVENUE_BY_CATEGORY_SQL = f"""WITH {_ENRICHED}
+REVENUE_BY_CATEGORY_SQL = f"""WITH {ENRICHED_CTE}
 SELECT category, CAST(sum(line_cents) AS DOUBLE) / 100 AS revenue, CAST(sum(quantity) AS BIGINT) AS units,
        CAST(count(*) AS BIGINT) AS sale_lines
 FROM enriched GROUP BY category"""
 
-REVENUE_BY_LOCATION_SQL = f"""WITH {_ENRICHED}
+REVENUE_BY_LOCATION_SQL = f"""WITH {ENRICHED_CTE}
 SELECT location, CAST(sum(line_cents) AS DOUBLE) / 100 AS revenue, CAST(count(DISTINCT store_id) AS BIGINT) AS stores
 FROM enriched GROUP BY location"""
 
-REVENUE_ROLLUP_SQL = f"""WITH {_ENRICHED}
+REVENUE_ROLLUP_SQL = f"""WITH {ENRICHED_CTE}
 SELECT CAST(CASE grouping(store_id, category) WHEN 0 THEN 0 WHEN 1 THEN 1 ELSE 2 END AS INTEGER) AS level,
        store_id, category, CAST(sum(line_cents) AS DOUBLE) / 100 AS revenue
 FROM enriched GROUP BY GROUPING SETS ((store_id, category), (store_id), ())"""
 
-PRICE_BAND_SUMMARY_SQL = f"""WITH {_ENRICHED}
+PRICE_BAND_SUMMARY_SQL = f"""WITH {ENRICHED_CTE}
 SELECT category, {_band('price')} AS price_category, CAST(count(*) AS BIGINT) AS sale_lines,
        CAST(sum(quantity) AS BIGINT) AS units, CAST(sum(line_cents) AS DOUBLE) / 100 AS revenue
 FROM enriched GROUP BY 1, 2"""
 
-TOP_PRODUCTS_BY_REVENUE_SQL = f"""WITH {_ENRICHED}, per_product AS (
+TOP_PRODUCTS_BY_REVENUE_SQL = f"""WITH {ENRICHED_CTE}, per_product AS (
   SELECT category, product_id, sum(line_cents) AS cents FROM enriched GROUP BY category, product_id
 ), ranked AS (
   SELECT *, row_number() OVER (PARTITION BY category ORDER BY cents DESC, product_id ASC) AS rnk
@@ -175,25 +175,25 @@ TOP_PRODUCTS_BY_REVENUE_SQL = f"""WITH {_ENRICHED}, per_product AS (
 )
 SELECT category, CAST(rnk AS INTEGER) AS rank, product_id, CAST(cents AS DOUBLE) / 100 AS revenue FROM ranked WHERE rnk <= 10"""
 
-STORE_REVENUE_RANK_SQL = f"""WITH {_ENRICHED}, per_store AS (
+STORE_REVENUE_RANK_SQL = f"""WITH {ENRICHED_CTE}, per_store AS (
   SELECT location, store_id, sum(line_cents) AS cents FROM enriched GROUP BY location, store_id
 )
 SELECT location, store_id, CAST(cents AS DOUBLE) / 100 AS revenue,
        CAST(rank() OVER (PARTITION BY location ORDER BY cents DESC) AS INTEGER) AS rank
 FROM per_store WHERE cents IS NOT NULL"""
 
-CATEGORY_REVENUE_SHARE_BY_STORE_SQL = f"""WITH {_ENRICHED}, g AS (
+CATEGORY_REVENUE_SHARE_BY_STORE_SQL = f"""WITH {ENRICHED_CTE}, g AS (
   SELECT store_id, category, sum(line_cents) AS cents FROM enriched GROUP BY store_id, category
 ), t AS (SELECT store_id, sum(line_cents) AS store_cents FROM enriched GROUP BY store_id)
 SELECT g.store_id, g.category, CAST(g.cents AS DOUBLE) / 100 AS revenue,
        CASE WHEN t.store_cents <> 0 THEN CAST(g.cents AS DOUBLE) / CAST(t.store_cents AS DOUBLE) END AS share
 FROM g JOIN t ON g.store_id = t.store_id"""
 
-DAILY_QUANTITY_BY_STORE_SQL = f"""WITH {_ENRICHED}
+DAILY_QUANTITY_BY_STORE_SQL = f"""WITH {ENRICHED_CTE}
 SELECT store_id, transaction_date AS sale_date, CAST(sum(quantity) AS BIGINT) AS units, CAST(count(*) AS BIGINT) AS sale_lines
 FROM enriched WHERE transaction_date IS NOT NULL GROUP BY 1, 2"""
 
-_MONTHLY_DATED = f"""{_ENRICHED}, monthly AS (
+_MONTHLY_DATED = f"""{ENRICHED_CTE}, monthly AS (
   SELECT category, CAST(year(transaction_date) AS INTEGER) AS year, CAST(month(transaction_date) AS INTEGER) AS month,
          CAST(coalesce(sum(quantity), 0) AS BIGINT) AS quantity
   FROM enriched WHERE transaction_date IS NOT NULL GROUP BY 1, 2, 3
@@ -445,13 +445,13 @@ SELECT CAST(year(k.d) AS INTEGER) AS year, CAST(month(k.d) AS INTEGER) AS month,
 FROM kept k JOIN products p ON k.product_id = p.product_id JOIN stores st ON k.store_id = st.store_id
 GROUP BY 1, 2, 3"""
 
-SINK_PARQUET_PARTITIONED_SQL = f"""WITH {_ENRICHED}
+SINK_PARQUET_PARTITIONED_SQL = f"""WITH {ENRICHED_CTE}
 SELECT category, transaction_date, CAST(count(*) AS BIGINT) AS rows FROM enriched GROUP BY 1, 2"""
 
-SCAN_PARQUET_PARTITIONED_SQL = f"""WITH {_ENRICHED}
+SCAN_PARQUET_PARTITIONED_SQL = f"""WITH {ENRICHED_CTE}
 SELECT product_name, transaction_id, quantity, price, store_id, category, transaction_date FROM enriched"""
 
-BANDED_KEPT_ROWS_SQL = f"""WITH {_ENRICHED}
+BANDED_KEPT_ROWS_SQL = f"""WITH {ENRICHED_CTE}
 SELECT {_ENRICHED_COLUMNS}, {_band('price')} AS price_category FROM enriched WHERE price IS NOT NULL AND NOT price < 0"""
 
 SCAN_CSV_UNTYPED_SQL = "SELECT nullif(store_id, '') AS store_id, nullif(store_name, '') AS store_name, nullif(location, '') AS location FROM stores"
