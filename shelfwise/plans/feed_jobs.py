@@ -24,14 +24,15 @@ def enforce_types(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_and_store(typed: DataFrame, output_dir: str) -> tuple[str, str]:
     """Write kept rows to a typed table and rejected rows, with raw text and reason, to a quarantine table.
 
-    Both tables are partitioned by batch_id and replaced on each run. Each
-    write reads the feed once; typing is cheap next to materializing the whole
-    feed for reuse.
+    Both tables are replaced on each run. Each write reads the feed once;
+    typing is cheap next to materializing the whole feed for reuse. (The
+    incremental loader in :mod:`shelfwise.streaming.feed_stream` partitions
+    the same tables by batch_id instead, so a batch can be replaced whole.)
     """
     kept_path = f"{output_dir}/typed_sales"
     quarantine_path = f"{output_dir}/quarantine"
-    write_table(feed_ops.kept_rows(typed), kept_path, "parquet", "overwrite", ["batch_id"])
-    write_table(feed_ops.quarantined_rows(typed), quarantine_path, "parquet", "overwrite", ["batch_id"])
+    write_table(feed_ops.kept_rows(typed), kept_path, "parquet", "overwrite")
+    write_table(feed_ops.quarantined_rows(typed), quarantine_path, "parquet", "overwrite")
     return kept_path, quarantine_path
 
 
