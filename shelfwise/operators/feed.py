@@ -105,6 +105,10 @@ def conversion_audit(feed: DataFrame) -> DataFrame:
     return counts.select(F.inline(F.array(*rows)))
 
 
+# Landing position of merged feed rows, kept in the stored sales table.
+LINEAGE = ("feed_batch_id", "feed_line_no")
+
+
 def merge_into_history(history: DataFrame, typed: DataFrame) -> DataFrame:
     """Sales history with kept feed rows merged in by transaction_id, newest feed version winning.
 
@@ -113,8 +117,13 @@ def merge_into_history(history: DataFrame, typed: DataFrame) -> DataFrame:
     (batch_id, line_no) once; feed rows without an id are each kept once
     (source ``feed``). Feed rows keep their date text as landed. The newest
     version is picked with ``max_by``, which aggregates map-side, so a hot id
-    never gathers all its rows in one task. Merging the result again with the
-    same feed gives the same result.
+    never gathers all its rows in one task.
+
+    Merged feed rows carry their landing position (feed_batch_id,
+    feed_line_no). When ``history`` is an earlier merge result holding those
+    columns, its rows from landing lines of this feed are replaced rather
+    than kept, so merging again with the same feed changes nothing, rows
+    without an id included.
     """
     feed = typed.where(F.col("reject_reason").isNull()).select(
         "batch_id",
@@ -130,15 +139,27 @@ def merge_into_history(history: DataFrame, typed: DataFrame) -> DataFrame:
     newest = (
         feed.where(F.col("transaction_id").isNotNull())
         .groupBy("transaction_id")
-        .agg(F.max_by(F.struct(*fields[1:]), F.struct("batch_id", "line_no")).alias("_row"))
+        .agg(F.max_by(F.struct(*fields[1:], "batch_id", "line_no"), F.struct("batch_id", "line_no")).alias("_row"))
         .select("transaction_id", "_row.*")
     )
-    unnamed = feed.where(F.col("transaction_id").isNull()).select(*fields)
-    kept_history = history.select(*fields).join(newest.select("transaction_id"), "transaction_id", "left_anti")
+    unnamed = feed.where(F.col("transaction_id").isNull())
+    if all(c in history.columns for c in LINEAGE):
+        landed = feed.select(F.col("batch_id").alias(LINEAGE[0]), F.col("line_no").alias(LINEAGE[1]))
+        history = history.join(landed, list(LINEAGE), "left_anti")
+        old = history.select(*fields, *LINEAGE)
+    else:
+        old = history.select(*fields, F.lit(None).cast("long").alias(LINEAGE[0]), F.lit(None).cast("int").alias(LINEAGE[1]))
+    kept_history = old.join(newest.select("transaction_id"), "transaction_id", "left_anti")
+
+    def as_feed(df: DataFrame) -> DataFrame:
+        return df.select(
+            *fields, F.lit("feed").alias("source"), F.col("batch_id").alias(LINEAGE[0]), F.col("line_no").alias(LINEAGE[1])
+        )
+
     return (
-        kept_history.withColumn("source", F.lit("history"))
-        .unionByName(newest.select(*fields).withColumn("source", F.lit("feed")))
-        .unionByName(unnamed.withColumn("source", F.lit("feed")))
+        kept_history.select(*fields, F.lit("history").alias("source"), *LINEAGE)
+        .unionByName(as_feed(newest))
+        .unionByName(as_feed(unnamed))
     )
 
 

@@ -47,15 +47,16 @@ def feed_validate_quarantine(spark: SparkSession, data_dir: str, output_dir: str
 def feed_upsert_transactions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge kept feed lines into the sales history by transaction_id and store the merged table.
 
-    The result is written as a new version of the sales table (the input is
-    never overwritten while it is read) and returned as read back.
+    The result, with each merged feed row's landing position, is written as
+    a new version of the sales table (the input is never overwritten while it
+    is read) and returned as read back, without the landing position.
     """
     output_dir = output_dir or run_folder(spark, "feed_upsert_transactions")
     history = load_retail_tables(spark, data_dir).sales
     merged = feed_ops.merge_into_history(history, feed_ops.typed_feed(read_feed(spark, data_dir)))
     path = f"{output_dir}/sales"
     write_table(merged, path, "parquet", "overwrite")
-    return spark.read.parquet(path).select(*merged.columns)
+    return spark.read.parquet(path).select(*[c for c in merged.columns if c not in feed_ops.LINEAGE])
 
 
 def feed_batch_quality(spark: SparkSession, data_dir: str) -> DataFrame:
