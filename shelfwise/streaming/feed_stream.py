@@ -140,7 +140,10 @@ def _make_dedup(horizon_us: int):
         if state.hasTimedOut:
             state.remove()
             return
-        rows = pd.concat(list(batches), ignore_index=True).sort_values(["batch_id", "line_no"], kind="stable")
+        chunks = [chunk for chunk in batches if len(chunk)]
+        if not chunks:
+            return
+        rows = pd.concat(chunks, ignore_index=True).sort_values(["batch_id", "line_no"], kind="stable")
         arrived = rows["_received_us"].astype("int64")
         earlier = arrived.cummax().shift(1)
         if state.exists:
