@@ -219,7 +219,8 @@ def batch_quality(typed: DataFrame, late_after_days: int = 2) -> DataFrame:
     A re-sent line repeats the six fields (nulls equal) of a line with a
     smaller (batch_id, line_no). Identical lines are grouped, map-side first,
     to find each content's first landing, so the many identical stray header
-    lines never pile up in one task. Late sales are kept rows dated more than
+    lines never pile up in one task. A batch has one file name and landing
+    time, so they are grouping keys rather than picked values. Late sales are kept rows dated more than
     ``late_after_days`` days before the UTC landing date.
     """
     raw = [F.col(f"raw_{name}") for name in FEED_TEXT_FIELDS]
@@ -236,15 +237,15 @@ def batch_quality(typed: DataFrame, late_after_days: int = 2) -> DataFrame:
         (F.col("reject_reason").isNull() & (late_days(F.col("transaction_date"), F.col("received_at")) > late_after_days)).alias("_late"),
         *raw,
     )
+    # The first landing of a line's content is in the smallest batch holding it,
+    # so each batch's first lines are the contents whose minimum batch it is.
     firsts = (
         flagged.groupBy(*[f"raw_{name}" for name in FEED_TEXT_FIELDS])
-        .agg(F.min(F.struct("batch_id", "line_no")).alias("_first"))
-        .groupBy(F.col("_first.batch_id").alias("batch_id"))
+        .agg(F.min("batch_id").alias("batch_id"))
+        .groupBy("batch_id")
         .agg(F.count(F.lit(1)).alias("_first_lines"))
     )
-    per_batch = flagged.groupBy("batch_id").agg(
-        F.first("file_name").alias("file_name"),
-        F.first("received_at").alias("received_at"),
+    per_batch = flagged.groupBy("batch_id", "file_name", "received_at").agg(
         F.count(F.lit(1)).cast("bigint").alias("row_count"),
         F.count_if("_rejected").cast("bigint").alias("rejected_rows"),
         F.count_if("_header").cast("bigint").alias("header_lines"),

@@ -1,12 +1,14 @@
 """Revenue and volume reports over enriched sales.
 
-Aggregate reports never materialize the enriched rows. Sales are first summed
-per (store_id, product_id) plus any sale-level keys (day, month, band), which
-Spark does map-side before its shuffle; only those partial sums are joined to
-the masters and summed again to the report's keys. Because a master row
-listed n times multiplies every partial sum by n, this gives exactly the totals
-of the row-level join, while the joins and shuffles carry distinct pairs
-instead of sale lines and hot stores or products collapse before any shuffle.
+Aggregate reports never materialize the enriched rows. When the product and
+store masters are proven small (a bounded row count), they are broadcast and
+sales are summed per report key right after the join, so only partial sums
+are shuffled. Beyond that bound, sales are first summed per (store_id,
+product_id) plus any sale-level keys (day, month, band), which Spark does
+map-side before its shuffle; only those partial sums are joined to the masters
+and summed again to the report's keys. Because a master row listed n times
+multiplies every partial sum by n, both plans give exactly the totals of the
+row-level join, and hot stores or products collapse before any shuffle.
 
 Revenue is summed in whole cents (see :mod:`shelfwise.functions.money`) and
 returned as DOUBLE; it is null for a group where nothing was added.
@@ -41,27 +43,48 @@ def sale_totals(sales: DataFrame, keys: Sequence[str], derived: Mapping[str, Col
     )
 
 
+# Masters up to this many rows are broadcast to every task; larger ones are joined by shuffle.
+BROADCAST_MAX_ROWS = 200_000
+
+
+def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
+    """Whether ``df`` has at most ``max_rows`` rows; reads at most ``max_rows + 1`` of them."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
 def star_totals(
     sales: DataFrame,
     products: DataFrame,
     stores: DataFrame,
     keys: Sequence[str],
     derived: Mapping[str, Column] | None = None,
+    broadcast_max_rows: int = BROADCAST_MAX_ROWS,
 ) -> DataFrame:
-    """Totals of the enriched sales per ``keys``, computed without row-level joins.
+    """Totals of the enriched sales per ``keys``: revenue_cents, units and sale_lines.
 
     ``keys`` may name sales columns, ``derived`` sale-level columns, product
     attributes (product_name, category) and store attributes (store_name,
-    location). Output: the keys, revenue_cents, units and sale_lines.
+    location).
+
+    The plan depends on a size check of the two masters. When both hold at
+    most ``broadcast_max_rows`` rows they are broadcast, the sales are joined
+    in place (no shuffle of sales) and only partial sums per report key are
+    shuffled. Otherwise sales are first summed per (store_id, product_id) and
+    sale-level keys, map-side, and only those partial sums are joined to the
+    masters by shuffle, so the joins move distinct pairs, not sale lines.
     """
     derived = dict(derived or {})
     product_keys = [k for k in keys if k in PRODUCT_ATTRIBUTES]
     store_keys = [k for k in keys if k in STORE_ATTRIBUTES]
     fact_keys = [k for k in keys if k not in product_keys and k not in store_keys and k not in ("product_id", "store_id")]
+    product_side = products.select("product_id", *product_keys)
+    store_side = stores.select("store_id", *store_keys)
+    if fits_broadcast(product_side, broadcast_max_rows) and fits_broadcast(store_side, broadcast_max_rows):
+        facts = sales.withColumns(derived) if derived else sales
+        joined = facts.join(F.broadcast(product_side), "product_id", "inner").join(F.broadcast(store_side), "store_id", "inner")
+        return sale_totals(joined, list(keys))
     partial = sale_totals(sales, ["store_id", "product_id", *fact_keys], derived)
-    joined = partial.join(products.select("product_id", *product_keys), "product_id", "inner").join(
-        stores.select("store_id", *store_keys), "store_id", "inner"
-    )
+    joined = partial.join(product_side, "product_id", "inner").join(store_side, "store_id", "inner")
     return joined.groupBy(*keys).agg(
         F.sum("revenue_cents").alias("revenue_cents"),
         F.sum("units").alias("units"),
