@@ -261,3 +261,22 @@ def batch_quality(typed: DataFrame, late_after_days: int = 2) -> DataFrame:
         (F.col("row_count") - F.coalesce(F.col("_first_lines"), F.lit(0))).cast("bigint").alias("resent_lines"),
         "late_rows",
     )
+
+
+def rejects_by_reason(typed: DataFrame) -> DataFrame:
+    """Rejected lines per landed file and failing field: batch_id, file_name, reject_reason, rows."""
+    return (
+        typed.where(F.col("reject_reason").isNotNull())
+        .groupBy("batch_id", "file_name", "reject_reason")
+        .agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
+    )
+
+
+def late_share_by_store(typed: DataFrame, late_after_days: int = 7) -> DataFrame:
+    """Per store_id of kept, dated feed lines: lines, lines landing more than ``late_after_days`` late, and their share."""
+    dated = typed.where(F.col("reject_reason").isNull() & F.col("transaction_date").isNotNull())
+    late = late_days(F.col("transaction_date"), F.col("received_at")) > late_after_days
+    per_store = dated.groupBy("store_id").agg(
+        F.count(F.lit(1)).cast("bigint").alias("dated_lines"), F.count_if(late).cast("bigint").alias("late_lines")
+    )
+    return per_store.withColumn("late_share", F.col("late_lines") / F.col("dated_lines"))

@@ -54,6 +54,21 @@ def price_outliers(sales: DataFrame, factor: float = 3.0) -> DataFrame:
     )
 
 
+def price_keying_errors(sales: DataFrame, low: float = 50.0, high: float = 200.0) -> DataFrame:
+    """Sale rows priced between ``low`` and ``high`` times their product's median: cents keyed as dollars.
+
+    corrected_price is the price divided by 100.
+    """
+    medians = product_median_price(sales)
+    ratio = F.col("price") / F.col("median_price")
+    return (
+        sales.where(F.col("product_id").isNotNull())
+        .join(medians, "product_id", "inner")
+        .where((F.col("median_price") > 0) & (ratio >= low) & (ratio <= high))
+        .select("transaction_id", "product_id", "price", "median_price", (F.col("price").cast("double") / 100).alias("corrected_price"))
+    )
+
+
 def store_share_of_sales(sales: DataFrame, stores: DataFrame) -> DataFrame:
     """Rows per recorded store_id (null its own group), their share of all rows, and whether the store is known."""
     per_store = sales.groupBy("store_id").agg(F.count(F.lit(1)).alias("sale_rows"))

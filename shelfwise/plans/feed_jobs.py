@@ -68,3 +68,13 @@ def feed_change_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed lines that change an existing sale, with the fields they change."""
     history = load_retail_tables(spark, data_dir).sales
     return feed_ops.change_audit(history, feed_ops.typed_feed(read_feed(spark, data_dir)))
+
+
+def feed_rejects_by_reason(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected feed lines per landed file and failing field."""
+    return feed_ops.rejects_by_reason(feed_ops.typed_feed(read_feed(spark, data_dir)))
+
+
+def late_sales_by_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of kept, dated feed lines per store that land more than seven days after the sale."""
+    return feed_ops.late_share_by_store(feed_ops.typed_feed(read_feed(spark, data_dir)))

@@ -209,6 +209,11 @@ def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales_stats.price_outliers(_tables(spark, data_dir).sales)
 
 
+def price_keying_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales priced about a hundred times their product's median, as if keyed in cents."""
+    return sales_stats.price_keying_errors(_tables(spark, data_dir).sales)
+
+
 def store_share_of_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of sale rows per recorded store id, flagging unknown stores."""
     t = _tables(spark, data_dir)

@@ -462,3 +462,21 @@ SELECT nullif(transaction_id, '') AS transaction_id, nullif(store_id, '') AS sto
        nullif(transaction_date, '') AS transaction_date,
        CASE WHEN regexp_full_match(price, ' *(-?[0-9]+(\\.[0-9]+)?|NaN) *') THEN TRY_CAST(trim(price) AS FLOAT) END AS price
 FROM transaction_feed"""
+
+PRICE_KEYING_ERRORS_SQL = """
+WITH m AS (
+  SELECT product_id, median(CAST(price AS DOUBLE)) AS median_price FROM transactions
+  WHERE product_id IS NOT NULL AND price IS NOT NULL AND NOT isnan(price) GROUP BY product_id
+)
+SELECT s.transaction_id, s.product_id, s.price, m.median_price, CAST(s.price AS DOUBLE) / 100 AS corrected_price
+FROM transactions s JOIN m ON s.product_id = m.product_id
+WHERE m.median_price > 0 AND s.price / m.median_price BETWEEN 50 AND 200"""
+
+FEED_REJECTS_BY_REASON_SQL = f"""WITH {_TYPED_FEED}
+SELECT batch_id, file_name, reject_reason, CAST(count(*) AS BIGINT) AS rows
+FROM checked WHERE reject_reason IS NOT NULL GROUP BY 1, 2, 3"""
+
+LATE_SALES_BY_STORE_SQL = f"""WITH {_TYPED_FEED}
+SELECT store_id, CAST(count(*) AS BIGINT) AS dated_lines, CAST(count(*) FILTER (WHERE d < received_day - 7) AS BIGINT) AS late_lines,
+       count(*) FILTER (WHERE d < received_day - 7) / CAST(count(*) AS DOUBLE) AS late_share
+FROM kept WHERE d IS NOT NULL GROUP BY store_id"""

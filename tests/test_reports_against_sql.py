@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from shelfwise.plans import feed_jobs
 from shelfwise.plans import retail_reports as jobs
 from shelfwise.plans import retail_sql as sql
 from tests.frames import assert_matches_sql
@@ -53,6 +54,12 @@ CASES = [
     (jobs.category_text_variants, sql.CATEGORY_TEXT_VARIANTS_SQL),
     (jobs.column_profile, sql.COLUMN_PROFILE_SQL),
     (jobs.input_quality_report, sql.INPUT_QUALITY_REPORT_SQL),
+    (jobs.price_keying_errors, sql.PRICE_KEYING_ERRORS_SQL),
+    (feed_jobs.enforce_types, sql.ENFORCE_TYPES_SQL),
+    (feed_jobs.feed_batch_quality, sql.FEED_BATCH_QUALITY_SQL),
+    (feed_jobs.feed_change_audit, sql.FEED_CHANGE_AUDIT_SQL),
+    (feed_jobs.feed_rejects_by_reason, sql.FEED_REJECTS_BY_REASON_SQL),
+    (feed_jobs.late_sales_by_store, sql.LATE_SALES_BY_STORE_SQL),
 ]
 
 
