@@ -80,19 +80,27 @@ def deduplicate(df: DataFrame, keys: Sequence[str] | None = None, order_by: Sequ
     """Remove duplicates, keeping one row per distinct row or per distinct key.
 
     Without ``keys`` whole-row duplicates collapse to one copy. With ``keys``
-    one row per key survives: the first by ``order_by`` followed by every
-    column, so the survivor is the same for the same input. Either form is
-    idempotent. Keyed de-duplication collapses exact repeats map-side first,
-    so a hot key ships only its distinct versions to the window.
+    one input row per key survives, the same for the same input: by default
+    the smallest row (compared column by column), found by a single
+    aggregation that Spark runs map-side before its one shuffle, so a hot key
+    never gathers its rows in one task. With ``order_by`` the first row in
+    that order survives (ties broken by every column), via a ranking window
+    whose limit Spark also applies before the shuffle. Every form is
+    idempotent.
     """
     if keys is None:
         return df.distinct()
     keys = _check_columns(df, keys)
-    versions = df.distinct()
+    rest = [c for c in df.columns if c not in keys]
+    if order_by is None:
+        if not rest:
+            return df.distinct()
+        smallest = df.groupBy(*keys).agg(F.min(F.struct(*rest)).alias("_row"))
+        return smallest.select(*keys, "_row.*").select(*df.columns)
     tie_break = [F.col(c).asc_nulls_first() for c in df.columns]
-    ordering = [F.col(o) if isinstance(o, str) else o for o in (order_by or [])] + tie_break
+    ordering = [F.col(o) if isinstance(o, str) else o for o in order_by] + tie_break
     window = Window.partitionBy(*keys).orderBy(*ordering)
-    return versions.withColumn("_pick", F.row_number().over(window)).where(F.col("_pick") == 1).drop("_pick")
+    return df.withColumn("_pick", F.row_number().over(window)).where(F.col("_pick") == 1).drop("_pick")
 
 
 def table_profile(df: DataFrame, table_name: str, key: str | None = None) -> DataFrame:

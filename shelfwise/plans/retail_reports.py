@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.bands import checked_price_band, invalid_price_reason, price_band
 from shelfwise.functions.dates import parse_date
+from shelfwise.functions.dates import standardize_dates as standardize_date_columns
 from shelfwise.operators import approx, date_checks, enrich, quality, reports, sales_stats
 from shelfwise.sources.readers import load_retail_tables, table_path
 from shelfwise.sources.schemas import PRODUCTS_SCHEMA, SALES_SCHEMA, STORES_SCHEMA
@@ -276,9 +277,7 @@ def sample_sales_by_category(spark: SparkSession, data_dir: str, fraction: float
 
 def standardize_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales with the date text replaced by the date it reads as."""
-    from shelfwise.functions.dates import standardize_dates as standardize
-
-    return standardize(_tables(spark, data_dir).sales, ["transaction_date"])
+    return standardize_date_columns(_tables(spark, data_dir).sales, ["transaction_date"])
 
 
 def parse_date_pattern(spark: SparkSession, data_dir: str) -> DataFrame:

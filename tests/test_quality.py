@@ -104,3 +104,12 @@ def test_null_rows_keeps_repeats(spark):
     rows = [("t1", None), ("t1", None), ("t2", math.nan), ("t3", 0.0)]
     df = spark.createDataFrame(rows, "transaction_id string, price float")
     assert [r["transaction_id"] for r in quality.null_rows(df, "price").collect()] == ["t1", "t1"]
+
+
+def test_deduplicate_by_key_with_an_order(spark):
+    rows = [("a", 1, 5.0), ("a", 2, 1.0), ("a", 2, 1.0), ("b", None, 3.0), ("b", 7, None)]
+    df = spark.createDataFrame(rows, "k string, q int, p double")
+    newest = quality.deduplicate(df, keys=["k"], order_by=[F.col("q").desc_nulls_last()])
+    assert sorted(tuple(r) for r in newest.collect()) == [("a", 2, 1.0), ("b", 7, None)]
+    smallest = quality.deduplicate(df, keys=["k"])
+    assert sorted(tuple(r) for r in smallest.collect()) == [("a", 1, 5.0), ("b", None, 3.0)]
