@@ -31,9 +31,10 @@ def product_price_stats(sales: DataFrame) -> DataFrame:
 def product_median_price(sales: DataFrame) -> DataFrame:
     """Exact median price per non-null product_id over rows with a non-null, non-NaN price.
 
-    ``median`` keeps a per-group buffer of the group's prices; repeated prices
-    are weighted rather than repeated would be cheaper, but Spark's exact
-    percentile already stores each distinct value with its count.
+    Spark's exact ``median`` keeps, per group, each distinct value with its
+    count and merges those maps map-side, so its memory grows with a
+    product's distinct prices, not with its sale rows. An even count gives
+    the mean of the two middle prices.
     """
     return (
         _priced(sales)
