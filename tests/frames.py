@@ -10,8 +10,21 @@ import duckdb
 
 TABLES = ("products", "stores", "transactions", "transaction_feed")
 
+# DuckDB result types and the Spark types they stand for.
+SPARK_TYPE = {
+    "VARCHAR": "string",
+    "INTEGER": "int",
+    "BIGINT": "bigint",
+    "FLOAT": "float",
+    "DOUBLE": "double",
+    "DATE": "date",
+    "BOOLEAN": "boolean",
+    "TIMESTAMP WITH TIME ZONE": "timestamp",
+    "VARCHAR[]": "array<string>",
+}
 
-def duckdb_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
+
+def duckdb_result(data_dir: str, sql: str) -> tuple[list[str], list[str], list[tuple]]:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for name in TABLES:
@@ -19,7 +32,13 @@ def duckdb_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     cur = con.execute(sql)
     columns = [d[0] for d in cur.description]
-    return columns, cur.fetchall()
+    types = [SPARK_TYPE.get(str(d[1]), str(d[1])) for d in cur.description]
+    return columns, types, cur.fetchall()
+
+
+def duckdb_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
+    columns, _, rows = duckdb_result(data_dir, sql)
+    return columns, rows
 
 
 def _norm(value, digits: int):
@@ -39,9 +58,10 @@ def normalized(rows, digits: int = 6) -> Counter:
 
 
 def assert_matches_sql(df, data_dir: str, sql: str, digits: int = 6, ordered: bool = False) -> None:
-    """The Spark DataFrame holds the same rows (as a multiset) and columns as the SQL result."""
-    columns, expected = duckdb_rows(data_dir, sql)
+    """The Spark DataFrame holds the same columns, column types and rows (as a multiset) as the SQL result."""
+    columns, types, expected = duckdb_result(data_dir, sql)
     assert df.columns == columns, f"columns differ: {df.columns} vs {columns}"
+    assert [t for _, t in df.dtypes] == types, f"types differ: {df.dtypes} vs {types}"
     actual = [tuple(r) for r in df.collect()]
     if ordered:
         assert [tuple(_norm(v, digits) for v in r) for r in actual] == [
