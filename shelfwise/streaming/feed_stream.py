@@ -105,7 +105,9 @@ def revenue_by_store_day_updates(feed: DataFrame, max_days_late: int = 7) -> Dat
     Each key's state closes once the arrival watermark passes the last day a
     counted row for it could land, so state stays bounded by the horizon.
     """
-    typed = typed_feed(feed).where(F.col("reject_reason").isNull())
+    # The watermark follows every landed line, before any is filtered out, so
+    # a file of only late or rejected lines still moves arrival time forward.
+    typed = typed_feed(feed.withWatermark("received_at", ARRIVAL_DELAY)).where(F.col("reject_reason").isNull())
     counted = typed.where(
         F.col("transaction_date").isNotNull() & (late_days(F.col("transaction_date"), F.col("received_at")) <= max_days_late)
     )
@@ -117,7 +119,7 @@ def revenue_by_store_day_updates(feed: DataFrame, max_days_late: int = 7) -> Dat
         line_cents("quantity", "price").alias("line_cents"),
         F.col("quantity").cast("long").alias("quantity"),
         close_ms.alias("close_ms"),
-    ).withWatermark("received_at", ARRIVAL_DELAY)
+    )
     return prepared.groupBy("store_id", "sale_date").applyInPandasWithState(
         _fold_revenue, _REVENUE_OUT, _REVENUE_STATE, "update", GroupStateTimeout.EventTimeTimeout
     )
@@ -170,11 +172,8 @@ def drop_resent_lines(feed: DataFrame, horizon_hours: int = 72) -> DataFrame:
     number of landing files.
     """
     horizon_us = horizon_hours * 3_600_000_000
-    named = (
-        feed.where(F.col("transaction_id").isNotNull())
-        .withColumn("_received_us", F.unix_micros("received_at"))
-        .withWatermark("received_at", ARRIVAL_DELAY)
-    )
+    feed = feed.withWatermark("received_at", ARRIVAL_DELAY)
+    named = feed.where(F.col("transaction_id").isNotNull()).withColumn("_received_us", F.unix_micros("received_at"))
     deduped = named.groupBy("transaction_id").applyInPandasWithState(
         _make_dedup(horizon_us), _dedup_schema(), _DEDUP_STATE, "append", GroupStateTimeout.EventTimeTimeout
     )

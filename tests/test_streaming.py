@@ -63,14 +63,22 @@ def test_dedup_survives_a_restart(spark, landing, scratch_dir):
     while first.isActive and (first.lastProgress is None or first.lastProgress["batchId"] < 1):
         time.sleep(0.1)
     first.stop()
-    fs.run_to_end(fs.write_append_stream(fs.drop_resent_lines(fs.read_landed_feed(spark, landing, 1)), out, chk))
+    second = fs.write_append_stream(fs.drop_resent_lines(fs.read_landed_feed(spark, landing, 1)), out, chk)
+    fs.run_to_end(second)
     got = sorted((r["batch_id"], r["line_no"]) for r in spark.read.schema(FEED_SCHEMA).parquet(out).collect())
     assert got == _expected_dedup()
+    # Ids whose latest line is more than 72 hours behind the arrival watermark are evicted:
+    # of a, b and c only a (last landed in the final file) is still held.
+    state_rows = [op["numRowsTotal"] for op in second.lastProgress["stateOperators"]]
+    assert state_rows == [1]
 
 
 def test_revenue_stream_drops_late_sales(spark, landing, scratch_dir):
     log, chk = os.path.join(scratch_dir, "rev"), os.path.join(scratch_dir, "rev-chk")
-    fs.run_to_end(fs.write_update_stream(fs.revenue_by_store_day_updates(fs.read_landed_feed(spark, landing, 1)), log, chk))
+    query = fs.write_update_stream(fs.revenue_by_store_day_updates(fs.read_landed_feed(spark, landing, 1)), log, chk)
+    fs.run_to_end(query)
+    # The last file lands more than eight days after 10 October, so both day keys are closed and evicted.
+    assert [op["numRowsTotal"] for op in query.lastProgress["stateOperators"]] == [0]
     got = {(r["store_id"], str(r["sale_date"])): (r["revenue"], r["units"]) for r in fs.revenue_by_store_day_final(spark, log).collect()}
     # Lines dated more than 7 days before landing (b in file 0, a in file 3) are late and
     # dropped; every on-time line counts, re-sends included; a null store is its own group.
