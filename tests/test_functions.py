@@ -107,6 +107,14 @@ def test_price_band_edges(spark):
     assert [r["r"] for r in got] == [None, None, None, None, None, "negative_price", "null_price", None, None]
 
 
+def test_price_band_can_fail_on_invalid(spark):
+    bad = spark.createDataFrame([(5.0,), (None,)], "p float")
+    with pytest.raises(Exception, match="invalid price null"):
+        bad.select(price_band("p", on_invalid="error")).collect()
+    with pytest.raises(ValueError):
+        price_band("p", on_invalid="skip")
+
+
 def test_checked_band_fails_on_bad_price(spark):
     good = spark.createDataFrame([("a", 5.0), ("b", math.nan)], "id string, p float")
     assert [r[0] for r in good.select(checked_price_band("p", "id")).collect()] == ["Low", "High"]
