@@ -53,6 +53,25 @@ REVENUE_TEXT_SCHEMA = T.StructType(
 ENRICHED_PARTITIONS = ("category", "transaction_date")
 
 
+# Sales tables up to this many rows count as small when choosing how to spread a partitioned export.
+SMALL_INPUT_ROWS = 5_000_000
+
+
+def partitioned_write_tasks(spark: SparkSession, sales: DataFrame, max_rows: int = SMALL_INPUT_ROWS) -> int | None:
+    """Tasks for a partitioned export of rows derived from ``sales``.
+
+    A partitioned export costs per folder as well as per byte. For a small
+    sales table (row count read from file metadata, at most ``max_rows``)
+    adaptive execution would pack every folder into a single task, so the
+    rows are hashed over one task per core instead. Larger inputs get
+    ``None``: the adaptive rebalance, which sizes tasks by bytes and splits
+    hot folders.
+    """
+    if sales.count() <= max_rows:
+        return spark.sparkContext.defaultParallelism
+    return None
+
+
 class InvalidPriceError(ValueError):
     """Raised when an enriched row has a null or negative price."""
 
@@ -97,9 +116,11 @@ def _enrich_once(spark: SparkSession, tables) -> DataFrame:
     return enrich.enrich_sales(tables.sales, tables.products, tables.stores).checkpoint(eager=True)
 
 
-def _write_exports(banded: DataFrame, output_dir: str) -> None:
+def _write_exports(banded: DataFrame, output_dir: str, tasks: int | None) -> None:
     write_report(banded, "CSV", f"{output_dir}/enriched_with_band")
-    write_report(banded.drop("price_category"), "PARQUET", f"{output_dir}/enriched", partition_by=ENRICHED_PARTITIONS)
+    write_report(
+        banded.drop("price_category"), "PARQUET", f"{output_dir}/enriched", partition_by=ENRICHED_PARTITIONS, tasks=tasks
+    )
     write_report(_formatted_revenue(banded), "CSV", f"{output_dir}/revenue_by_store_category")
     write_ordered_csv(_ordered_monthly(banded), f"{output_dir}/monthly_quantity")
 
@@ -123,7 +144,7 @@ def retail_export_job(spark: SparkSession, data_dir: str, output_dir: str | None
             "prices must be present and not negative; no export was written"
         )
     banded = enriched.withColumn("price_category", price_band("price"))
-    _write_exports(banded, output_dir)
+    _write_exports(banded, output_dir, partitioned_write_tasks(spark, tables.sales))
     return banded
 
 
@@ -140,7 +161,7 @@ def retail_export_job_quarantine(spark: SparkSession, data_dir: str, output_dir:
     write_table(enriched.where(F.col("reason").isNotNull()), f"{output_dir}/quarantine", "parquet", "overwrite")
     kept = enriched.where(F.col("reason").isNull()).drop("reason")
     banded = kept.withColumn("price_category", price_band("price"))
-    _write_exports(banded, output_dir)
+    _write_exports(banded, output_dir, partitioned_write_tasks(spark, tables.sales))
     return banded
 
 
@@ -172,7 +193,13 @@ def sink_parquet_partitioned(spark: SparkSession, data_dir: str, output_dir: str
     """Write the enriched rows as Parquet by category, then sale date, and count rows per partition written."""
     path = output_dir or run_folder(spark, "sink_parquet_partitioned")
     t = load_retail_tables(spark, data_dir)
-    write_report(enrich.enrich_sales(t.sales, t.products, t.stores), "PARQUET", path, partition_by=ENRICHED_PARTITIONS)
+    write_report(
+        enrich.enrich_sales(t.sales, t.products, t.stores),
+        "PARQUET",
+        path,
+        partition_by=ENRICHED_PARTITIONS,
+        tasks=partitioned_write_tasks(spark, t.sales),
+    )
     written = spark.read.schema(ENRICHED_SCHEMA).parquet(path)
     return written.groupBy(*ENRICHED_PARTITIONS).agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
 
@@ -197,6 +224,7 @@ def sink_append(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     t = load_retail_tables(spark, data_dir)
     enriched = enrich.enrich_sales(t.sales, t.products, t.stores)
     early = F.col("transaction_date").isNull() | (F.col("transaction_date") < F.lit(split_day).cast("date"))
-    write_table(enriched.where(early), path, "parquet", "append", ["transaction_date"])
-    write_table(enriched.where(~early), path, "parquet", "append", ["transaction_date"])
+    tasks = partitioned_write_tasks(spark, t.sales)
+    write_table(enriched.where(early), path, "parquet", "append", ["transaction_date"], tasks=tasks)
+    write_table(enriched.where(~early), path, "parquet", "append", ["transaction_date"], tasks=tasks)
     return spark.read.schema(ENRICHED_SCHEMA).parquet(path).select(*ENRICHED_SCHEMA.fieldNames())

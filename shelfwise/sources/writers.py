@@ -21,14 +21,18 @@ def write_table(
     mode: str = "overwrite",
     partition_by: Sequence[str] = (),
     header: bool = True,
+    tasks: int | None = None,
 ) -> None:
     """Write ``df`` to ``path``.
 
     ``overwrite`` replaces what the folder held; ``append`` adds files next to
-    the existing ones. With ``partition_by`` rows are first rebalanced on the
+    the existing ones. With ``partition_by`` rows are first spread on the
     partition columns so that each partition folder gets few files instead of
-    one per task; CSV is written with text kept exactly (no trimming) and, by
-    default, a header line.
+    one per task: by default with an adaptive rebalance, which sizes tasks by
+    bytes and splits a hot partition over several tasks; with ``tasks``, by a
+    plain hash over that many tasks, for small inputs with many folders,
+    where the cost is per folder rather than per byte. CSV is written with
+    text kept exactly (no trimming) and, by default, a header line.
     """
     fmt = format.lower()
     if fmt.upper() not in REPORT_FORMATS:
@@ -42,7 +46,7 @@ def write_table(
     if unknown:
         raise ValueError(f"partition columns not in the table: {unknown}")
     if cols:
-        df = df.hint("rebalance", *cols)
+        df = df.repartition(tasks, *cols) if tasks else df.hint("rebalance", *cols)
     writer = df.write.mode(mode).format(fmt)
     if cols:
         writer = writer.partitionBy(*cols)
@@ -61,6 +65,7 @@ def write_report(
     path: str,
     partition_by: Sequence[str] = (),
     mode: str = "overwrite",
+    tasks: int | None = None,
 ) -> None:
     """Report writer: CSV, PARQUET or JSON by name in any case, replacing ``path``.
 
@@ -75,7 +80,7 @@ def write_report(
     if not isinstance(path, str) or not path:
         raise ValueError("an output path is required")
     try:
-        write_table(df, path, format.lower(), mode=mode, partition_by=partition_by)
+        write_table(df, path, format.lower(), mode=mode, partition_by=partition_by, tasks=tasks)
     except Exception:
         logger.exception("failed to write %s report to %s", format.upper(), path)
         raise

@@ -108,3 +108,11 @@ def test_enforce_types(spark):
     assert tuple(out.first()) == (1, 2.5)
     with pytest.raises(ValueError):
         enforce_types(df.drop("price"), schema)
+
+
+def test_partitioned_exports_spread_small_inputs_over_every_core(spark):
+    from shelfwise.plans.export_jobs import partitioned_write_tasks
+
+    sales = spark.range(100)
+    assert partitioned_write_tasks(spark, sales) == spark.sparkContext.defaultParallelism
+    assert partitioned_write_tasks(spark, sales, max_rows=10) is None
