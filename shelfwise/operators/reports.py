@@ -283,6 +283,23 @@ def monthly_quantity_pivot(sales: DataFrame, products: DataFrame, stores: DataFr
     )
 
 
+def weekday_revenue_by_category(sales: DataFrame, products: DataFrame, stores: DataFrame) -> DataFrame:
+    """Revenue, units and sale lines per category and ISO weekday (1 Monday to 7 Sunday) of the parsed sale date.
+
+    Sales whose date does not parse are left out.
+    """
+    dated = sales.where(sale_date().isNotNull())
+    derived = {"weekday": F.weekday(sale_date()) + 1}
+    totals = star_totals(dated, products, stores, ["category", "weekday"], derived)
+    return totals.select(
+        "category",
+        F.col("weekday").cast("int").alias("weekday"),
+        cents_to_amount("revenue_cents").alias("revenue"),
+        F.col("units").cast("bigint").alias("units"),
+        F.col("sale_lines").cast("bigint").alias("sale_lines"),
+    )
+
+
 def price_band_summary(sales: DataFrame, products: DataFrame, stores: DataFrame) -> DataFrame:
     """Sale lines, units and revenue per (category, price band)."""
     totals = star_totals(sales, products, stores, ["category", "price_category"], {"price_category": price_band("price")})

@@ -161,6 +161,12 @@ def revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.revenue_rollup(t.sales, t.products, t.stores)
 
 
+def weekday_revenue_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue, units and sale lines per category and weekday, to show weekly peaks."""
+    t = _tables(spark, data_dir)
+    return reports.weekday_revenue_by_category(t.sales, t.products, t.stores)
+
+
 def top_products_by_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten products with the highest revenue in each category."""
     t = _tables(spark, data_dir)

@@ -480,3 +480,8 @@ LATE_SALES_BY_STORE_SQL = f"""WITH {_TYPED_FEED}
 SELECT store_id, CAST(count(*) AS BIGINT) AS dated_lines, CAST(count(*) FILTER (WHERE d < received_day - 7) AS BIGINT) AS late_lines,
        count(*) FILTER (WHERE d < received_day - 7) / CAST(count(*) AS DOUBLE) AS late_share
 FROM kept WHERE d IS NOT NULL GROUP BY store_id"""
+
+WEEKDAY_REVENUE_BY_CATEGORY_SQL = f"""WITH {ENRICHED_CTE}
+SELECT category, CAST(isodow(transaction_date) AS INTEGER) AS weekday, CAST(sum(line_cents) AS DOUBLE) / 100 AS revenue,
+       CAST(sum(quantity) AS BIGINT) AS units, CAST(count(*) AS BIGINT) AS sale_lines
+FROM enriched WHERE transaction_date IS NOT NULL GROUP BY 1, 2"""

@@ -55,6 +55,7 @@ CASES = [
     (jobs.column_profile, sql.COLUMN_PROFILE_SQL),
     (jobs.input_quality_report, sql.INPUT_QUALITY_REPORT_SQL),
     (jobs.price_keying_errors, sql.PRICE_KEYING_ERRORS_SQL),
+    (jobs.weekday_revenue_by_category, sql.WEEKDAY_REVENUE_BY_CATEGORY_SQL),
     (feed_jobs.enforce_types, sql.ENFORCE_TYPES_SQL),
     (feed_jobs.feed_batch_quality, sql.FEED_BATCH_QUALITY_SQL),
     (feed_jobs.feed_change_audit, sql.FEED_CHANGE_AUDIT_SQL),
