@@ -136,30 +136,31 @@ def merge_into_history(history: DataFrame, typed: DataFrame) -> DataFrame:
         "price",
     )
     fields = ["transaction_id", "store_id", "product_id", "quantity", "transaction_date", "price"]
-    newest = (
-        feed.where(F.col("transaction_id").isNotNull())
-        .groupBy("transaction_id")
+    # One aggregation over the feed: lines with an id group by it and keep their
+    # newest version; lines without one also group by their landing position,
+    # so each stays a group of its own.
+    no_id = F.col("transaction_id").isNull()
+    latest = (
+        feed.groupBy(
+            "transaction_id",
+            F.when(no_id, F.col("batch_id")).alias("_own_batch"),
+            F.when(no_id, F.col("line_no")).alias("_own_line"),
+        )
         .agg(F.max_by(F.struct(*fields[1:], "batch_id", "line_no"), F.struct("batch_id", "line_no")).alias("_row"))
         .select("transaction_id", "_row.*")
     )
-    unnamed = feed.where(F.col("transaction_id").isNull())
     if all(c in history.columns for c in LINEAGE):
-        landed = feed.select(F.col("batch_id").alias(LINEAGE[0]), F.col("line_no").alias(LINEAGE[1]))
+        landed = latest.select(F.col("batch_id").alias(LINEAGE[0]), F.col("line_no").alias(LINEAGE[1]))
         history = history.join(landed, list(LINEAGE), "left_anti")
         old = history.select(*fields, *LINEAGE)
     else:
         old = history.select(*fields, F.lit(None).cast("long").alias(LINEAGE[0]), F.lit(None).cast("int").alias(LINEAGE[1]))
-    kept_history = old.join(newest.select("transaction_id"), "transaction_id", "left_anti")
-
-    def as_feed(df: DataFrame) -> DataFrame:
-        return df.select(
+    feed_ids = latest.where(~no_id).select("transaction_id")
+    kept_history = old.join(feed_ids, "transaction_id", "left_anti")
+    return kept_history.select(*fields, F.lit("history").alias("source"), *LINEAGE).unionByName(
+        latest.select(
             *fields, F.lit("feed").alias("source"), F.col("batch_id").alias(LINEAGE[0]), F.col("line_no").alias(LINEAGE[1])
         )
-
-    return (
-        kept_history.select(*fields, F.lit("history").alias("source"), *LINEAGE)
-        .unionByName(as_feed(newest))
-        .unionByName(as_feed(unnamed))
     )
 
 
