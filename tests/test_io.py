@@ -116,3 +116,13 @@ def test_partitioned_exports_spread_small_inputs_over_every_core(spark):
     sales = spark.range(100)
     assert partitioned_write_tasks(spark, sales) == spark.sparkContext.defaultParallelism
     assert partitioned_write_tasks(spark, sales, max_rows=10) is None
+
+
+def test_command_line_runs_a_job(spark, small_dir, scratch_dir):
+    from shelfwise.__main__ import find_job, main
+
+    out = os.path.join(scratch_dir, "cli")
+    main(["revenue_by_category", small_dir, "--output", out, "--format", "csv"], spark=spark)
+    assert read_table(spark, out, "csv").count() > 0
+    with pytest.raises(SystemExit):
+        find_job("no_such_job")
