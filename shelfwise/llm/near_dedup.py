@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm.common import read_documents, store, text_blocks
+from shelfwise.llm.common import document_key, read_documents, store, text_blocks
 from shelfwise.llm.graph import components
 from shelfwise.llm.hashing import mix
 from shelfwise.llm.repeats import bit_map, keyed, marked
@@ -133,8 +133,8 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 75) -> DataFr
 
     Two documents are linked if the Jaccard similarity of their sets of ``size``-word shingles is ``percent`` or more.
     Returns one row per row of ``docs``: ``key`` (hash of its id and text), ``doc_id``, ``n_shingles``,
-    ``component_id`` (the smallest ``doc_id`` that links lead to, its own included) and ``kept`` (whether that is its
-    own). Words are parted by ASCII white space and compared with A-Z in lower case; fewer than ``size`` words are one
+    ``component_id`` (the smallest ``doc_id`` that links lead to, its own included), ``kept`` (whether that is its own)
+    and ``first_key`` (the key of one row of that id). Words are parted by ASCII white space and compared with A-Z in lower case; fewer than ``size`` words are one
     shingle. Null and empty texts have none, are linked with nothing and are kept. A null ``doc_id`` counts as the
     greatest; rows that share the smallest id of a component are all kept. Other columns are left out.
     """
@@ -148,12 +148,25 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 75) -> DataFr
     of_set = F.coalesce("component", "set_id", F.encode(F.concat(F.lit("alone "), F.col("key").cast("string")), "UTF-8"))
     placed = signed.drop("bands").join(linked.withColumnRenamed("node", "set_id"), "set_id", "left")
     placed = store(placed.select("key", "doc_id", "n_shingles", of_set.alias("group")))
-    least = placed.groupBy("group").agg(F.min("doc_id").alias("component_id"))
-    return placed.join(least, "group").select(
-        "key", "doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "key")).alias("first")
+    return placed.join(placed.groupBy("group").agg(first), "group").select(
+        "key", "doc_id", "n_shingles", F.col("first.doc_id").alias("component_id"),
+        F.col("doc_id").eqNullSafe(F.col("first.doc_id")).alias("kept"), F.col("first.key").alias("first_key"),
     )
 
 
+def without_near_duplicates(docs: DataFrame, size: int = 5, percent: int = 75) -> DataFrame:
+    """``docs`` with one row of each component of near duplicates: the one of the smallest ``doc_id``.
+
+    Of rows alike in id and text one stays, too. Texts without words stay. Only rows that may go are shuffled.
+    """
+    found = near_duplicates(docs, size, percent)
+    found = store(found.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.first("first_key").alias("first_key")).where("n > 1 or key != first_key"))
+    rows = marked(docs.select(F.struct(*docs.columns).alias("doc"), document_key().alias("key")), bit_map(found))
+    near = rows.where("maybe").join(found.where("key != first_key").select("key"), "key", "left_anti").dropDuplicates(["key"])
+    return rows.where("not maybe").select("doc.*").union(near.select("doc.*"))
+
+
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate components of the documents of ``folder``: five-word shingles, similarity of 0.75 or more."""
-    return near_duplicates(read_documents(spark, folder)).drop("key")
+    return near_duplicates(read_documents(spark, folder)).drop("key", "first_key")

@@ -47,7 +47,7 @@ def test_components_against_all_pairs(spark):
     rows = odd_corpus() + [(100 + i, edited(rng, base[i % 4], rng.choice([0.01, 0.02, 0.04, 0.1]))) for i in range(80)]
     rows += [(300, base[0].upper()), (301, base[0]), (302, "two words"), (303, "Two  words"), (304, "three of them")]
     got = near_dedup.near_duplicates(documents(spark, rows))
-    assert Counter(tuple(r)[1:] for r in got.collect()) == expected(rows)
+    assert Counter(tuple(r)[1:5] for r in got.collect()) == expected(rows)
 
 
 def test_large_groups_are_compared_in_blocks(spark, monkeypatch):
@@ -57,7 +57,7 @@ def test_large_groups_are_compared_in_blocks(spark, monkeypatch):
     base = prose(rng, 200)
     rows = [(i, edited(rng, base, rng.choice([0.01, 0.03, 0.05]))) for i in range(60)]
     got = near_dedup.near_duplicates(documents(spark, rows))
-    assert Counter(tuple(r)[1:] for r in got.collect()) == expected(rows)
+    assert Counter(tuple(r)[1:5] for r in got.collect()) == expected(rows)
 
 
 @pytest.mark.parametrize("edges, want", [([], {}), ([(1, 2), (2, 3), (9, 8), (3, 4), (4, 1), (5, 5)], {1: 1, 2: 1, 3: 1, 4: 1, 8: 8, 9: 8}),
@@ -69,3 +69,11 @@ def test_graph_components(spark, edges, want):
 
 def test_empty_table(spark):
     assert near_dedup.near_duplicates(documents(spark, [])).count() == 0
+
+
+def test_one_row_of_each_group_stays(spark):
+    rng = random.Random(11)
+    base = prose(rng, 200)
+    rows = [(i, edited(rng, base, 0.01)) for i in range(5, 25)] + [(1, base), (1, base), (2, None), (3, ""), (None, base), (4, prose(rng, 50))]
+    left = near_dedup.without_near_duplicates(documents(spark, rows)).collect()
+    assert Counter(r.doc_id for r in left) == Counter([1, 2, 3, 4])
