@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.llm.anchors import anchor_runs
 from shelfwise.llm.common import document_key, store, text_blocks
+from shelfwise.llm.hashing import mix
 
 #: Distinct stretches to refine in one shard, about.
 SHARD_STRETCHES = 4000
@@ -38,22 +39,35 @@ def keyed(docs: DataFrame) -> DataFrame:
     return docs.select(document_key().alias("key"), "doc_id", F.coalesce("text", F.lit("")).alias("text"))
 
 
-def anchor_rows(docs: DataFrame, symbols: Symbols, window: int, gram: int) -> DataFrame:
-    """One row per run of windows with one anchor."""
+def within_text(runs: dict[str, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Masks of the runs whose stretch stands in the same text earlier, and of those where it does so earlier or later."""
+    same = mix(runs["anchor"].view(np.uint64) ^ mix(runs["stretch"].view(np.uint64) ^ mix(runs["text"].astype(np.uint64))))
+    _, first, which, counts = np.unique(same, return_index=True, return_inverse=True, return_counts=True)
+    return first[which] != np.arange(len(same)), counts[which] > 1
+
+
+def anchor_rows(docs: DataFrame, symbols: Symbols, window: int, gram: int, keep_first: bool) -> DataFrame:
+    """One row per run of windows with one anchor.
+
+    ``settled`` marks those that repeat within their own text. All but the first of these get an anchor of their own, so
+    that a text of endless repeats doesn't send them all to one task.
+    """
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             key, doc_id = batch["key"], batch["doc_id"].fill_null(NO_ID)
             for row, data, bounds in text_blocks(batch["text"]):
                 found = anchor_runs(*symbols(data, bounds), window, gram)
+                later, repeated = within_text(found)
                 at = pa.array(found["text"] + row)
+                own = mix(key.take(at).to_numpy().view(np.uint64) + found["first"].astype(np.uint64)).view(np.int64)
                 yield pa.RecordBatch.from_arrays(
                     [key.take(at), doc_id.take(at), pa.array(found["first"], pa.int32()), pa.array(found["last"], pa.int32()),
-                     pa.array(found["anchor"]), pa.array(found["stretch"])],
-                    ["key", "doc_id", "first", "last", "anchor", "stretch"],
+                     pa.array(np.where(later, own, found["anchor"])), pa.array(found["stretch"]), pa.array(later if keep_first else repeated)],
+                    ["key", "doc_id", "first", "last", "anchor", "stretch", "settled"],
                 )
 
-    return docs.mapInArrow(runs, "key long, doc_id long, first int, last int, anchor long, stretch long")
+    return docs.mapInArrow(runs, "key long, doc_id long, first int, last int, anchor long, stretch long, settled boolean")
 
 
 def sort_out(runs: DataFrame, keep_first: bool) -> DataFrame:
@@ -72,7 +86,7 @@ def sort_out(runs: DataFrame, keep_first: bool) -> DataFrame:
         whole = F.dense_rank().over(of_stretch) > 1
     else:
         whole = F.lead("key").over(of_stretch).isNotNull() | F.lag("key").over(of_stretch).isNotNull()
-    seen = seen.select("*", whole.alias("whole"), ((F.row_number().over(of_stretch) == 1) & F.col("several")).alias("refine"))
+    seen = seen.select("*", (F.col("settled") | whole).alias("whole"), ((F.row_number().over(of_stretch) == 1) & F.col("several")).alias("refine"))
     return store(seen.where("whole or refine").select("key", "doc_id", "first", "last", "anchor", "whole", "refine"))
 
 
@@ -131,7 +145,7 @@ def repeated_windows(
     ``docs`` are ``keyed`` documents. ``refine`` gets the stretches of a shard, in order of document and place, and
     returns for each a mask of its windows that repeat.
     """
-    rows = sort_out(anchor_rows(docs, symbols, window, gram), keep_first)
+    rows = sort_out(anchor_rows(docs, symbols, window, gram, keep_first), keep_first)
     todo = rows.where("refine")
     shards = max(1, todo.count() // SHARD_STRETCHES)
 
