@@ -22,7 +22,7 @@ from shelfwise.llm.hash_store import HashStore, new_store, slot_bits, slot_of, w
 #: Stand for the start and the end of a text among the hashes of words.
 START, END = np.uint64(0x5354415254000001), np.uint64(0x454E440000000001)
 #: Pairs are counted in memory up to so many tokens before they are shuffled.
-COUNTED_TOKENS = 1 << 21
+COUNTED_TOKENS = 1 << 22
 #: Words are known by the top 40 bits of their hash where pairs are counted.
 SHORT = np.uint64(24)
 
@@ -71,14 +71,39 @@ def word_counts(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
 
 
-def pair_counts(texts: DataFrame) -> DataFrame:
-    """``before``, ``word`` (short hashes) and ``n`` of pairs, summed within parts of the texts."""
+def packed(values: np.ndarray) -> bytes:
+    """Numbers below 2**40 in five bytes each."""
+    return np.ascontiguousarray(values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :5]).tobytes()
+
+
+def unpacked(data: list[bytes]) -> np.ndarray:
+    """The numbers of ``packed``."""
+    short = np.frombuffer(b"".join(data), np.uint8).reshape(-1, 5)
+    wide = np.zeros((len(short), 8), np.uint8)
+    wide[:, :5] = short
+    return wide.view("<u8").ravel()
+
+
+def pair_counts(texts: DataFrame, bits: int) -> DataFrame:
+    """Counts of pairs within parts of the texts: a row for each part and ``slot`` of first words.
+
+    ``before`` holds the first words (short hashes), ``follow`` the number of different words after each, ``word`` those
+    words, and ``n`` the pairs' counts. Packed so, pairs take a third of the space of rows when they are shuffled.
+    """
 
     def flush(parts: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
-        before, token = (np.concatenate([p[i] for p in parts]) for i in (0, 1))
-        _, at, n = counted(hashing.mix((before >> SHORT) * np.uint64(0x9E3779B97F4A7C15) ^ (token >> SHORT)))
-        short = lambda values: pa.array((values[at] >> SHORT).astype(np.int64))
-        return pa.RecordBatch.from_arrays([short(before), short(token), pa.array(n, pa.int64())], ["before", "word", "n"])
+        before, token = (np.concatenate([p[i] for p in parts]) >> SHORT for i in (0, 1))
+        _, at, n = counted(hashing.mix(before * np.uint64(0x9E3779B97F4A7C15) ^ token))
+        order = np.argsort(before[at], kind="stable")
+        before, token, n = before[at][order], token[at][order], n[order]
+        slots = before >> (np.uint64(40) - np.uint64(bits))
+        rows = []
+        for begin, end in zip(edges := np.flatnonzero(np.diff(slots.astype(np.int64), prepend=-1)), np.append(edges[1:], len(slots))):
+            first, follow = np.unique(before[begin:end], return_counts=True)
+            rows.append((int(slots[begin]), packed(first), follow.astype("<i4").tobytes(), packed(token[begin:end]), n[begin:end].astype("<i4").tobytes()))
+        columns = list(zip(*rows)) or [()] * 5
+        types = [pa.int32(), *[pa.binary()] * 4]
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["slot", "before", "follow", "word", "n"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts, size = [], 0
@@ -93,7 +118,7 @@ def pair_counts(texts: DataFrame) -> DataFrame:
         if parts:
             yield flush(parts)
 
-    return texts.mapInArrow(count, "before long, word long, n long")
+    return texts.mapInArrow(count, "slot int, before binary, follow binary, word binary, n binary")
 
 
 def discounts(ones: float, twos: float, threes: float, fours: float) -> np.ndarray:
@@ -125,7 +150,7 @@ class Model:
         before, token, marks = token_pairs(data, bounds)
         words, which = np.unique(np.concatenate((token, before)), return_inverse=True)
         _, known = HashStore(self.words, self.word_bits, {"n": np.int64}).find(words)
-        columns = {"total": np.int64, "free": np.float64, "share": np.float64}
+        columns = {"total": np.int64, "free": np.float32, "share": np.float32}
         _, facts = HashStore(self.contexts, self.context_bits, columns).find(words >> SHORT << SHORT)
         word, context = which[: len(token)], which[len(token) :]
         pairs, pair = np.unique(pair_keys(before >> SHORT << SHORT, token >> SHORT << SHORT), return_inverse=True)
@@ -159,8 +184,9 @@ def train(texts: DataFrame) -> Model:
 
     def write_pairs(table: pa.Table) -> pa.Table:
         """Returns what the slot's pairs add to the facts of their first and second words."""
-        before, word = (table[c].to_numpy().astype(np.uint64) for c in ("before", "word"))
-        keys, at, n = counted(pair_keys(before << SHORT, word << SHORT), table["n"].to_numpy())
+        follow, n = (np.frombuffer(b"".join(table[c].to_pylist()), "<i4") for c in ("follow", "n"))
+        before, word = np.repeat(unpacked(table["before"].to_pylist()), follow), unpacked(table["word"].to_pylist())
+        keys, at, n = counted(pair_keys(before << SHORT, word << SHORT), n)
         before, word = before[at], word[at]
         write_slot(pair_path, table["slot"][0].as_py(), {"keys": keys, "n": np.minimum(n, 2**31 - 1).astype(np.int32)})
         contexts, where = np.unique(before, return_inverse=True)
@@ -174,8 +200,7 @@ def train(texts: DataFrame) -> Model:
 
     names = ["word", "total", "n1", "n2", "n3", "n4", "more", "follows"]
     words.withColumn("slot", slot_of(F.col("key"), word_bits)).groupBy("slot").applyInArrow(write_words, "n long").agg(F.sum("n")).collect()
-    in_slot = slot_of(F.call_function("shiftleft", F.col("before"), F.lit(int(SHORT))), pair_bits)
-    facts = pair_counts(texts).withColumn("slot", in_slot).groupBy("slot").applyInArrow(write_pairs, ", ".join(f"{c} long" for c in names))
+    facts = pair_counts(texts, pair_bits).groupBy("slot").applyInArrow(write_pairs, ", ".join(f"{c} long" for c in names))
     facts = store(facts.groupBy("word").agg(*(F.sum(c).alias(c) for c in names[1:])))
 
     times = lambda k: F.count_if(F.col("follows") == k)
@@ -196,7 +221,7 @@ def train(texts: DataFrame) -> Model:
         share = np.where(follows > 0, (follows - of_words[np.minimum(follows, 3)]) / different + unseen, 0.0)
         write_slot(context_path, table["slot"][0].as_py(), {
             "keys": keys[order], "total": column["total"][order],
-            "free": (free / np.maximum(column["total"], 1))[order], "share": share[order],
+            "free": (free / np.maximum(column["total"], 1))[order].astype(np.float32), "share": share[order].astype(np.float32),
         })
         return pa.table({"n": pa.array([len(keys)], pa.int64())})
 
