@@ -19,14 +19,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm.common import read_documents, store, text_blocks
+from shelfwise.llm.common import read_documents, text_blocks
 from shelfwise.llm.hash_store import HashStore, new_store, slot_bits, slot_of, write_slot
 from shelfwise.llm.hashing import Spans, mix
 from shelfwise.llm.quality import let
 
 #: The rank map is an array of small maps, as Spark searches a map entry by entry.
-RANK_MAPS = 1 << 14
+RANK_MAPS = 1 << 15
 NO_RANK = (1 << 31) - 1
+#: Distinct pieces that a text adds to the corpus, about; it only sets the number of files.
+PIECES_OF_TEXT = 20
 _LETTER, _NUMBER, _OTHER, _WHITE = 0, 1, 2, 3
 
 
@@ -103,7 +105,11 @@ def merged_ids(piece: Column, tokens: list[bytes]) -> Column:
     for rank, token in enumerate(tokens):
         digits = token.hex().upper()
         maps[zlib.crc32(digits.encode()) % RANK_MAPS][digits] = rank
-    ranks = F.from_json(F.lit(json.dumps(maps)), "array<map<string,int>>")
+    return let(F.from_json(F.lit(json.dumps(maps)), "array<map<string,int>>"), lambda ranks: _folded(F.hex(piece), ranks))
+
+
+def _folded(digits: Column, ranks: Column) -> Column:
+    """Ids of a piece, given as hexadecimal digits."""
     rank = lambda token: F.coalesce(F.try_element_at(F.get(ranks, (F.crc32(token) % RANK_MAPS).cast("int")), token), F.lit(NO_RANK))
 
     def step(state: Column, _: Column) -> Column:
@@ -135,7 +141,7 @@ def merged_ids(piece: Column, tokens: list[bytes]) -> Column:
         whole = rank(digits)
         return F.when(whole != NO_RANK, F.array(whole)).otherwise(let(parts, run))
 
-    return let(F.hex(piece), fold)
+    return let(digits, fold)
 
 
 class Codec:
@@ -190,8 +196,7 @@ def encoded_pieces(docs: DataFrame, tokens: list[bytes]) -> tuple[str, int]:
                 found = [raw[b:e] for b, e in zip(starts[at].tolist(), ends[at].tolist())]
                 yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(found, pa.binary())], ["key", "piece"])
 
-    distinct = store(docs.select("text").mapInArrow(pieces, "key long, piece binary").groupBy("key").agg(F.first("piece").alias("piece")))
-    bits, path = slot_bits(distinct.count()), new_store(docs.sparkSession)
+    bits, path = max(6, slot_bits(docs.count() * PIECES_OF_TEXT)), new_store(docs.sparkSession)
 
     def write(table: pa.Table) -> pa.Table:
         keys = table["key"].to_numpy().view(np.uint64)
@@ -204,7 +209,10 @@ def encoded_pieces(docs: DataFrame, tokens: list[bytes]) -> tuple[str, int]:
         })
         return pa.table({"n": pa.array([len(keys)], pa.int64())})
 
-    ids = distinct.select("key", slot_of(F.col("key"), bits).alias("slot"), merged_ids(F.col("piece"), tokens).alias("ids"))
+    # One shuffle, by slot, serves both the search for distinct pieces and the writing of slots.
+    found = docs.select("text").mapInArrow(pieces, "key long, piece binary").withColumn("slot", slot_of(F.col("key"), bits))
+    distinct = found.repartition("slot").groupBy("slot", "key").agg(F.first("piece").alias("piece"))
+    ids = distinct.select("key", "slot", merged_ids(F.col("piece"), tokens).alias("ids"))
     ids.groupBy("slot").applyInArrow(write, "n long").agg(F.sum("n")).collect()
     return path, bits
 
