@@ -105,11 +105,7 @@ def merged_ids(piece: Column, tokens: list[bytes]) -> Column:
     for rank, token in enumerate(tokens):
         digits = token.hex().upper()
         maps[zlib.crc32(digits.encode()) % RANK_MAPS][digits] = rank
-    return let(F.from_json(F.lit(json.dumps(maps)), "array<map<string,int>>"), lambda ranks: _folded(F.hex(piece), ranks))
-
-
-def _folded(digits: Column, ranks: Column) -> Column:
-    """Ids of a piece, given as hexadecimal digits."""
+    ranks = F.from_json(F.lit(json.dumps(maps)), "array<map<string,int>>")  # a literal, once the query is planned
     rank = lambda token: F.coalesce(F.try_element_at(F.get(ranks, (F.crc32(token) % RANK_MAPS).cast("int")), token), F.lit(NO_RANK))
 
     def step(state: Column, _: Column) -> Column:
@@ -141,7 +137,7 @@ def _folded(digits: Column, ranks: Column) -> Column:
         whole = rank(digits)
         return F.when(whole != NO_RANK, F.array(whole)).otherwise(let(parts, run))
 
-    return let(digits, fold)
+    return let(F.hex(piece), fold)
 
 
 class Codec:

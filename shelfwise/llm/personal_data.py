@@ -141,14 +141,14 @@ def accepted(rows: list[tuple[int, int, int]]) -> list[int]:
     return sorted({int(v) * 1000 + int(f) for v, f, t in zip(votes_, features_, total) if t > 0})
 
 
-def find_personal_data(docs: DataFrame) -> DataFrame:
-    """Each row of ``docs`` with ``certain`` and ``spans``: arrays of ``kind`` (place in ``KINDS``), ``start``, ``end``.
+def find_personal_data(docs: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Each row of ``docs`` (its ``columns``, or all) with ``certain`` and ``spans``: arrays of ``kind`` (place in ``KINDS``), ``start``, ``end``.
 
     Places count characters; the end is exclusive. ``certain`` holds mail and IP addresses, card numbers and
     international phone numbers that strict patterns match; ``spans`` also those that the classifier adds. Both are
     sorted by kind and start, and replace columns of these names. A null text has none.
     """
-    kept = [c for c in docs.columns if c not in ("certain", "spans", "candidates")]
+    kept = [c for c in columns or docs.columns if c not in ("certain", "spans", "candidates")]
     span = "struct<kind:int,start:int,end:int"
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -166,9 +166,8 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
             )
 
     empty = lambda kind: F.array().cast(kind)
-    rows = docs.select(*kept)
-    schema = rows.select("*", empty(f"array<{span}>>").alias("certain"), empty(f"array<{span},votes:int,features:int>>").alias("candidates")).schema
-    found = store(rows.mapInArrow(search, schema))
+    schema = docs.select(*kept, empty(f"array<{span}>>").alias("certain"), empty(f"array<{span},votes:int,features:int>>").alias("candidates")).schema
+    found = store(docs.select(*dict.fromkeys([*kept, "text"])).mapInArrow(search, schema))
     # At most 81 patterns of votes by 560 features, whatever the size of the table.
     tallies = found.select(F.explode("candidates").alias("c")).groupBy("c.votes", "c.features").agg(F.count(F.lit(1)).alias("n"))
     taken = accepted([tuple(r) for r in tallies.collect()])
@@ -211,7 +210,7 @@ def redact(docs: DataFrame) -> DataFrame:
 
 def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Personal data in every document of ``folder``: counts of the certain kinds, their digest, and all spans."""
-    found = find_personal_data(read_documents(spark, folder).select("doc_id", "text")).drop("text")
+    found = find_personal_data(read_documents(spark, folder), ["doc_id"])
     count = lambda k: F.size(F.filter("certain", lambda s: s["kind"] == k)).cast("long")
     return found.select(
         "doc_id", *(count(k).alias(f"n_{KINDS[k]}") for k in range(4)), F.sha2(written("certain"), 256).alias("base_sha256"), written("spans").alias("spans")
