@@ -35,14 +35,10 @@ def _as_column(text: Column | str) -> Column:
 
 
 def _shape_guard(text: Column, layout: str) -> Column:
-    """A condition every text that ``layout`` can parse satisfies."""
-    if "MMMM" in layout:
-        return text.rlike("^[A-Za-z]")
-    guard = F.length(text) == len(layout)
-    for position, char in enumerate(layout, start=1):
-        if not char.isalpha():
-            guard = guard & (F.substring(text, position, 1) == char)
-    return guard
+    """Whether ``text`` has the shape of ``layout``: a name for the month, digits for the rest, and nothing else."""
+    shape = layout.replace("MMMM", "[A-Za-z]+").replace("yyyy", "[0-9]{4}").replace("dd", "[0-9]{2}").replace("MM", "[0-9]{2}")
+    matches = text.rlike(f"^{shape}\\z")
+    return matches if "MMMM" in layout else (F.length(text) == len(layout)) & matches
 
 
 def layout_dates(text: Column | str, layouts: Sequence[str] = DATE_LAYOUTS) -> list[Column]:

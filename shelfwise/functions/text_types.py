@@ -13,8 +13,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Accepted text shapes for the numeric sales fields.
-INT_TEXT = r"^ *-?[0-9]+ *$"
-FLOAT_TEXT = r"^ *(-?[0-9]+(\.[0-9]+)?|NaN) *$"
+INT_TEXT = r"^ *-?[0-9]+ *\z"
+FLOAT_TEXT = r"^ *(-?[0-9]+(\.[0-9]+)?|NaN) *\z"
 
 
 def _as_column(c: Column | str) -> Column:

@@ -23,7 +23,8 @@ def approx_distinct(column: Column | str, lg_k: int = 14) -> Column:
     (tens of values) are kept as a list of coupons and counted exactly.
     """
     column = F.col(column) if isinstance(column, str) else column
-    return F.hll_sketch_estimate(F.hll_sketch_agg(column, lg_k))
+    # The sketch skips empty text, so every value gets a letter in front; null stays null.
+    return F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("v"), column.cast("string")), lg_k))
 
 
 def approx_distinct_per_group(df: DataFrame, group: str, column: str, lg_k: int = 14, name: str = "approx_distinct") -> DataFrame:

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shelfwise.functions.dates import parse_date
 from shelfwise.functions.text_types import float_from_text, int_from_text
@@ -107,6 +108,7 @@ def conversion_audit(feed: DataFrame) -> DataFrame:
 
 # Landing position of merged feed rows, kept in the stored sales table.
 LINEAGE = ("feed_batch_id", "feed_line_no")
+LINEAGE_FIELDS = (T.StructField(LINEAGE[0], T.LongType()), T.StructField(LINEAGE[1], T.IntegerType()))
 
 
 def merge_into_history(history: DataFrame, typed: DataFrame) -> DataFrame:

@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfwise.functions.bands import invalid_price_reason
+
 
 def _check_columns(df: DataFrame, columns: Sequence[str] | None) -> list[str]:
     if columns is None:
@@ -211,3 +213,17 @@ def column_profile(df: DataFrame, columns: Sequence[str] | None = None) -> DataF
         F.coalesce("non_null", F.lit(0)).cast("bigint").alias("non_null"),
         F.coalesce("distinct_values", F.lit(0)).cast("bigint").alias("distinct_values"),
     )
+
+
+class InvalidPriceError(ValueError):
+    """Raised when a row has a null or negative price."""
+
+
+def require_valid_prices(rows: DataFrame) -> None:
+    """Look for one row of null or negative price now, and fail naming it."""
+    bad = rows.where(invalid_price_reason("price").isNotNull()).select("transaction_id", "price").limit(1).collect()
+    if bad:
+        raise InvalidPriceError(
+            f"invalid price {bad[0]['price']} for transaction {bad[0]['transaction_id']}: "
+            "prices must be present and not negative"
+        )

@@ -43,22 +43,12 @@ def sale_totals(sales: DataFrame, keys: Sequence[str], derived: Mapping[str, Col
     )
 
 
-# Masters up to this many rows are broadcast to every task; larger ones are joined by shuffle.
-BROADCAST_MAX_ROWS = 200_000
-
-
-def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    """Whether ``df`` has at most ``max_rows`` rows; reads at most ``max_rows + 1`` of them."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
 def star_totals(
     sales: DataFrame,
     products: DataFrame,
     stores: DataFrame,
     keys: Sequence[str],
     derived: Mapping[str, Column] | None = None,
-    broadcast_max_rows: int = BROADCAST_MAX_ROWS,
 ) -> DataFrame:
     """Totals of the enriched sales per ``keys``: revenue_cents, units and sale_lines.
 
@@ -66,30 +56,14 @@ def star_totals(
     attributes (product_name, category) and store attributes (store_name,
     location).
 
-    The plan depends on a size check of the two masters. When both hold at
-    most ``broadcast_max_rows`` rows they are broadcast, the sales are joined
-    in place (no shuffle of sales) and only partial sums per report key are
-    shuffled. Otherwise sales are first summed per (store_id, product_id) and
-    sale-level keys, map-side, and only those partial sums are joined to the
-    masters by shuffle, so the joins move distinct pairs, not sale lines.
+    Sales are joined to the masters as they are and summed per report key;
+    only partial sums are shuffled for that. Whether a master is broadcast is
+    left to Spark, which knows its size in bytes and splits skewed join keys.
     """
-    derived = dict(derived or {})
-    product_keys = [k for k in keys if k in PRODUCT_ATTRIBUTES]
-    store_keys = [k for k in keys if k in STORE_ATTRIBUTES]
-    fact_keys = [k for k in keys if k not in product_keys and k not in store_keys and k not in ("product_id", "store_id")]
-    product_side = products.select("product_id", *product_keys)
-    store_side = stores.select("store_id", *store_keys)
-    if fits_broadcast(product_side, broadcast_max_rows) and fits_broadcast(store_side, broadcast_max_rows):
-        facts = sales.withColumns(derived) if derived else sales
-        joined = facts.join(F.broadcast(product_side), "product_id", "inner").join(F.broadcast(store_side), "store_id", "inner")
-        return sale_totals(joined, list(keys))
-    partial = sale_totals(sales, ["store_id", "product_id", *fact_keys], derived)
-    joined = partial.join(product_side, "product_id", "inner").join(store_side, "store_id", "inner")
-    return joined.groupBy(*keys).agg(
-        F.sum("revenue_cents").alias("revenue_cents"),
-        F.sum("units").alias("units"),
-        F.sum("sale_lines").alias("sale_lines"),
-    )
+    product_side = products.select("product_id", *[k for k in keys if k in PRODUCT_ATTRIBUTES])
+    store_side = stores.select("store_id", *[k for k in keys if k in STORE_ATTRIBUTES])
+    facts = sales.withColumns(dict(derived)) if derived else sales
+    return sale_totals(facts.join(product_side, "product_id").join(store_side, "store_id"), list(keys))
 
 
 def revenue_by(sales: DataFrame, products: DataFrame, stores: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -265,20 +239,42 @@ def revenue_rollup(sales: DataFrame, products: DataFrame, stores: DataFrame) ->
     )
 
 
-def monthly_quantity_pivot(sales: DataFrame, products: DataFrame, stores: DataFrame) -> DataFrame:
+def column_names(labels: Sequence[str | None], taken: Sequence[str] = ("year", "month")) -> dict[str | None, str]:
+    """A column name for each label, unique without regard to case so that any format can hold the columns.
+
+    Labels keep their text where they can; null becomes ``null`` and blank text ``blank``, and a name already in use
+    gets a number after it.
+    """
+    names, used = {}, {t.lower() for t in taken}
+    for label in sorted(labels, key=lambda x: (x is None, x or "")):
+        wanted = "null" if label is None else label if label.strip() else "blank"
+        name, number = wanted, 2
+        while name.lower() in used:
+            name, number = f"{wanted} ({number})", number + 1
+        used.add(name.lower())
+        names[label] = name
+    return names
+
+
+def monthly_quantity_pivot(sales: DataFrame, products: DataFrame, stores: DataFrame, max_categories: int = 1000) -> DataFrame:
     """Quantity per (year, month) with one column per category, for spreadsheets.
 
-    The pivot runs over the monthly totals, whose category labels Spark
-    collects once (and refuses beyond ``spark.sql.pivotMaxValues``). A null
-    category becomes the column ``null``; null year and month hold the sales
-    whose date did not parse.
+    The categories are collected once for their columns, which
+    :func:`column_names` names; more than ``max_categories`` are refused. Null
+    year and month hold the sales whose date did not parse.
     """
-    monthly = monthly_totals(sales, products, stores)
+    labels = [r[0] for r in products.select("category").distinct().limit(max_categories + 1).collect()]
+    if len(labels) > max_categories:
+        raise ValueError(f"more than {max_categories} categories; a pivot needs a column for each")
+    cells = [
+        F.sum(F.when(F.col("category").eqNullSafe(F.lit(label)), F.col("units"))).cast("bigint").alias(name)
+        for label, name in column_names(labels).items()
+    ]
     return (
-        monthly.withColumn("category", F.coalesce(F.col("category"), F.lit("null")))
+        monthly_totals(sales, products, stores)
         .groupBy(F.col("year").cast("int").alias("year"), F.col("month").cast("int").alias("month"))
-        .pivot("category")
-        .agg(F.sum("units").cast("bigint"))
+        .agg(F.count(F.lit(1)).alias("_groups"), *cells)
+        .drop("_groups")
         .orderBy(F.col("year").asc_nulls_first(), F.col("month").asc_nulls_first())
     )
 

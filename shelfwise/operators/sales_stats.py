@@ -45,12 +45,12 @@ def product_median_price(sales: DataFrame) -> DataFrame:
 
 
 def price_outliers(sales: DataFrame, factor: float = 3.0) -> DataFrame:
-    """Sale rows priced above ``factor`` times their product's median price."""
+    """Sale rows priced above ``factor`` times their product's median price; a NaN price is above nothing."""
     medians = product_median_price(sales)
     return (
         sales.where(F.col("product_id").isNotNull())
         .join(medians, "product_id", "inner")
-        .where(F.col("price") > F.col("median_price") * factor)
+        .where(~F.isnan("price") & (F.col("price") > F.col("median_price") * factor))
         .select("transaction_id", "product_id", "price", "median_price")
     )
 

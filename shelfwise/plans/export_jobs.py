@@ -1,7 +1,7 @@
 """The batch export run and the jobs that exercise each writer.
 
 The batch run reads the three tables under declared types, profiles them,
-enriches sales once (the enriched rows are checkpointed to the shared folder,
+enriches sales once (the enriched rows are stored as Parquet in the shared folder,
 so the star join runs once however many exports read it), checks prices
 before any export and then writes four exports, each replacing its folder, so
 a rerun after a stop gives the same exports.
@@ -9,14 +9,16 @@ a rerun after a stop gives the same exports.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfwise.functions.bands import invalid_price_reason, price_band
 from shelfwise.functions.money import format_cents, line_cents
-from shelfwise.operators import enrich, quality, reports
-from shelfwise.plans.workspace import ensure_checkpoint_dir, run_folder
+from shelfwise.operators import enrich, quality, reconcile, reports
+from shelfwise.plans.workspace import run_folder
 from shelfwise.sources.readers import load_retail_tables, read_table
 from shelfwise.sources.writers import write_report, write_table
 
@@ -53,29 +55,6 @@ REVENUE_TEXT_SCHEMA = T.StructType(
 ENRICHED_PARTITIONS = ("category", "transaction_date")
 
 
-# Sales tables up to this many rows count as small when choosing how to spread a partitioned export.
-SMALL_INPUT_ROWS = 5_000_000
-
-
-def partitioned_write_tasks(spark: SparkSession, sales: DataFrame, max_rows: int = SMALL_INPUT_ROWS) -> int | None:
-    """Tasks for a partitioned export of rows derived from ``sales``.
-
-    A partitioned export costs per folder as well as per byte. For a small
-    sales table (row count read from file metadata, at most ``max_rows``)
-    adaptive execution would pack every folder into a single task, so the
-    rows are hashed over one task per core instead. Larger inputs get
-    ``None``: the adaptive rebalance, which sizes tasks by bytes and splits
-    hot folders.
-    """
-    if sales.count() <= max_rows:
-        return spark.sparkContext.defaultParallelism
-    return None
-
-
-class InvalidPriceError(ValueError):
-    """Raised when an enriched row has a null or negative price."""
-
-
 def _ordered_monthly(enriched: DataFrame) -> DataFrame:
     monthly = enriched.groupBy(
         F.year("transaction_date").cast("int").alias("year"),
@@ -93,13 +72,17 @@ def _formatted_revenue(enriched: DataFrame) -> DataFrame:
     )
 
 
-def write_ordered_csv(df: DataFrame, path: str) -> None:
-    """Write a small sorted report as one CSV file with a header, keeping the sort order.
+MONTHLY_ORDER = ("year", "month", "category")
+
+
+def write_ordered_csv(df: DataFrame, path: str, order: Sequence[str] = MONTHLY_ORDER) -> None:
+    """Write a small report as one CSV file with a header, sorted by ``order``, nulls first.
 
     Meant for aggregated reports whose size is bounded by their keys (months
     times categories), not for row-level data.
     """
-    write_table(df.coalesce(1), path, "csv", "overwrite")
+    ordered = df.repartition(1).sortWithinPartitions(*(F.col(c).asc_nulls_first() for c in order))
+    write_table(ordered, path, "csv", "overwrite")
 
 
 def profile_inputs(tables) -> DataFrame:
@@ -112,15 +95,16 @@ def profile_inputs(tables) -> DataFrame:
 
 
 def _enrich_once(spark: SparkSession, tables) -> DataFrame:
-    ensure_checkpoint_dir(spark)
-    return enrich.enrich_sales(tables.sales, tables.products, tables.stores).checkpoint(eager=True)
+    """The enriched rows, stored once; each export then reads only the columns it needs."""
+    path = run_folder(spark, "enriched")
+    enriched = enrich.enrich_sales(tables.sales, tables.products, tables.stores)
+    write_table(enriched, path, "parquet", "overwrite")
+    return spark.read.schema(enriched.schema).parquet(path)
 
 
-def _write_exports(banded: DataFrame, output_dir: str, tasks: int | None) -> None:
+def _write_exports(banded: DataFrame, output_dir: str) -> None:
     write_report(banded, "CSV", f"{output_dir}/enriched_with_band")
-    write_report(
-        banded.drop("price_category"), "PARQUET", f"{output_dir}/enriched", partition_by=ENRICHED_PARTITIONS, tasks=tasks
-    )
+    write_report(banded.drop("price_category"), "PARQUET", f"{output_dir}/enriched", partition_by=ENRICHED_PARTITIONS)
     write_report(_formatted_revenue(banded), "CSV", f"{output_dir}/revenue_by_store_category")
     write_ordered_csv(_ordered_monthly(banded), f"{output_dir}/monthly_quantity")
 
@@ -137,14 +121,9 @@ def retail_export_job(spark: SparkSession, data_dir: str, output_dir: str | None
     tables = load_retail_tables(spark, data_dir)
     write_table(profile_inputs(tables), f"{output_dir}/input_quality", "parquet", "overwrite")
     enriched = _enrich_once(spark, tables)
-    bad = enriched.where(invalid_price_reason("price").isNotNull()).select("transaction_id", "price").limit(1).collect()
-    if bad:
-        raise InvalidPriceError(
-            f"invalid price {bad[0]['price']} for transaction {bad[0]['transaction_id']}: "
-            "prices must be present and not negative; no export was written"
-        )
+    quality.require_valid_prices(enriched)
     banded = enriched.withColumn("price_category", price_band("price"))
-    _write_exports(banded, output_dir, partitioned_write_tasks(spark, tables.sales))
+    _write_exports(banded, output_dir)
     return banded
 
 
@@ -161,7 +140,7 @@ def retail_export_job_quarantine(spark: SparkSession, data_dir: str, output_dir:
     write_table(enriched.where(F.col("reason").isNotNull()), f"{output_dir}/quarantine", "parquet", "overwrite")
     kept = enriched.where(F.col("reason").isNull()).drop("reason")
     banded = kept.withColumn("price_category", price_band("price"))
-    _write_exports(banded, output_dir, partitioned_write_tasks(spark, tables.sales))
+    _write_exports(banded, output_dir)
     return banded
 
 
@@ -198,7 +177,6 @@ def sink_parquet_partitioned(spark: SparkSession, data_dir: str, output_dir: str
         "PARQUET",
         path,
         partition_by=ENRICHED_PARTITIONS,
-        tasks=partitioned_write_tasks(spark, t.sales),
     )
     written = spark.read.schema(ENRICHED_SCHEMA).parquet(path)
     return written.groupBy(*ENRICHED_PARTITIONS).agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
@@ -224,7 +202,27 @@ def sink_append(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     t = load_retail_tables(spark, data_dir)
     enriched = enrich.enrich_sales(t.sales, t.products, t.stores)
     early = F.col("transaction_date").isNull() | (F.col("transaction_date") < F.lit(split_day).cast("date"))
-    tasks = partitioned_write_tasks(spark, t.sales)
-    write_table(enriched.where(early), path, "parquet", "append", ["transaction_date"], tasks=tasks)
-    write_table(enriched.where(~early), path, "parquet", "append", ["transaction_date"], tasks=tasks)
+    write_table(enriched.where(early), path, "parquet", "append", ["transaction_date"])
+    write_table(enriched.where(~early), path, "parquet", "append", ["transaction_date"])
     return spark.read.schema(ENRICHED_SCHEMA).parquet(path).select(*ENRICHED_SCHEMA.fieldNames())
+
+
+def validate_exports(spark: SparkSession, data_dir: str, export_dir: str) -> DataFrame:
+    """One verdict per export that an earlier run left in ``export_dir``, against the tables in ``data_dir``.
+
+    Checks ``enriched_dataset`` (the enriched rows as partitioned Parquet) and ``sales_dataset`` (the formatted revenue
+    as CSV). Whole rows are compared, repeats counted; empty text equals null. The folder is only read.
+    """
+    t = load_retail_tables(spark, data_dir)
+    checks = {
+        "enriched_dataset": (
+            spark.read.schema(ENRICHED_SCHEMA).parquet(f"{export_dir}/enriched_dataset"),
+            enrich.enrich_sales(t.sales, t.products, t.stores),
+        ),
+        "sales_dataset": (
+            read_table(spark, f"{export_dir}/sales_dataset", "csv", REVENUE_TEXT_SCHEMA),
+            reports.revenue_formatted(t.sales, t.products, t.stores),
+        ),
+    }
+    verdicts = [reconcile.verdict(exported, expected, name) for name, (exported, expected) in checks.items()]
+    return verdicts[0].unionByName(verdicts[1])

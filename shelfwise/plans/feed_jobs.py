@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from shelfwise.operators import feed as feed_ops
 from shelfwise.plans.workspace import run_folder
 from shelfwise.sources.readers import load_retail_tables, read_table, table_path
-from shelfwise.sources.schemas import FEED_SCHEMA
+from shelfwise.sources.schemas import FEED_SCHEMA, SALES_SCHEMA
 from shelfwise.sources.writers import write_table
 
 
@@ -53,6 +54,10 @@ def feed_upsert_transactions(spark: SparkSession, data_dir: str, output_dir: str
     """
     output_dir = output_dir or run_folder(spark, "feed_upsert_transactions")
     history = load_retail_tables(spark, data_dir).sales
+    stored = table_path(data_dir, "transactions")
+    if set(feed_ops.LINEAGE) <= set(spark.read.parquet(stored).columns):
+        # An earlier result: its feed rows are known by their landing positions, so merging again changes nothing.
+        history = read_table(spark, stored, "parquet", StructType([*SALES_SCHEMA.fields, *feed_ops.LINEAGE_FIELDS]))
     merged = feed_ops.merge_into_history(history, feed_ops.typed_feed(read_feed(spark, data_dir)))
     path = f"{output_dir}/sales"
     write_table(merged, path, "parquet", "overwrite")

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.functions.bands import checked_price_band, invalid_price_reason, price_band
+from shelfwise.functions.bands import invalid_price_reason, price_band
 from shelfwise.functions.dates import parse_date
 from shelfwise.functions.dates import standardize_dates as standardize_date_columns
 from shelfwise.operators import approx, date_checks, enrich, quality, reports, sales_stats
@@ -79,9 +79,10 @@ def price_bands(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def enriched_with_band(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Enriched sales with their price band; a null or negative price fails the job."""
+    """Enriched sales with their price band; a null or negative price fails the job before it returns."""
     enriched = _enriched(spark, data_dir)
-    return enriched.withColumn("price_category", checked_price_band("price", "transaction_id"))
+    quality.require_valid_prices(enriched)
+    return enriched.withColumn("price_category", price_band("price"))
 
 
 def invalid_prices(spark: SparkSession, data_dir: str) -> DataFrame:

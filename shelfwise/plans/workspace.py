@@ -8,33 +8,17 @@ never touches files it did not create in the same run.
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder.
-
-    Read from ``spark.checkpoint.dir`` or the context's checkpoint directory.
-    Only on a local master, where every task runs on this machine, is a fresh
-    temporary folder made and set when neither is configured.
-    """
+    """The session's shared folder: ``spark.checkpoint.dir``, or the context's checkpoint directory."""
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if root:
-        return root.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
+    if not root:
         raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
-    root = tempfile.mkdtemp(prefix="shelfwise-")
-    spark.sparkContext.setCheckpointDir(root)
-    return root
-
-
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make sure ``DataFrame.checkpoint`` has a shared folder to write to."""
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(f"{shared_root(spark)}/rdd-checkpoints")
+    return root.rstrip("/")
 
 
 def run_folder(spark: SparkSession, job: str) -> str:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -95,10 +96,20 @@ def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
+def _stored_table(spark: SparkSession, data_dir: str, name: str, schema: StructType) -> DataFrame:
+    """Table ``name`` from Parquet, or from CSV with a header where there is no Parquet."""
+    try:
+        return read_table(spark, table_path(data_dir, name), "parquet", schema)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+    return read_csv_typed(spark, os.path.join(data_dir, f"{name}.csv"), schema)
+
+
 def load_retail_tables(spark: SparkSession, data_dir: str, sales_table: str = "transactions") -> RetailTables:
-    """Products, stores and sales from Parquet under ``data_dir``, with declared types."""
+    """Products, stores and sales under ``data_dir``, each as Parquet or else CSV, with declared types."""
     return RetailTables(
-        products=read_table(spark, table_path(data_dir, "products"), "parquet", PRODUCTS_SCHEMA),
-        stores=read_table(spark, table_path(data_dir, "stores"), "parquet", STORES_SCHEMA),
-        sales=read_table(spark, table_path(data_dir, sales_table), "parquet", SALES_SCHEMA),
+        products=_stored_table(spark, data_dir, "products", PRODUCTS_SCHEMA),
+        stores=_stored_table(spark, data_dir, "stores", STORES_SCHEMA),
+        sales=_stored_table(spark, data_dir, sales_table, SALES_SCHEMA),
     )

@@ -27,7 +27,6 @@ from shelfwise.operators.feed import kept_rows, late_days, quarantined_rows, typ
 from shelfwise.sources.schemas import FEED_SCHEMA, FEED_TEXT_FIELDS
 
 ARRIVAL_DELAY = "1 hour"
-DAY_MS = 86_400_000
 
 
 def read_landed_feed(spark: SparkSession, landing_dir: str, files_per_trigger: int = 1) -> DataFrame:
@@ -67,61 +66,39 @@ def late_sales(feed: DataFrame, max_days_late: int = 7) -> DataFrame:
 
 # Revenue per store and sale day, with state evicted after the lateness horizon.
 
-_REVENUE_STATE = "cents long, priced long, units long, counted long"
-_REVENUE_OUT = "store_id string, sale_date date, revenue_cents long, units long"
-
-
-def _fold_revenue(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    if state.hasTimedOut:
-        state.remove()
-        return
-    cents, priced, units, counted = state.get if state.exists else (0, 0, 0, 0)
-    close_ms = None
-    for pdf in batches:
-        cents += int(pdf["line_cents"].fillna(0).astype("int64").sum())
-        priced += int(pdf["line_cents"].notna().sum())
-        units += int(pdf["quantity"].fillna(0).astype("int64").sum())
-        counted += int(pdf["quantity"].notna().sum())
-        close_ms = int(pdf["close_ms"].iloc[0])
-    state.update((cents, priced, units, counted))
-    if close_ms is not None:
-        state.setTimeoutTimestamp(max(close_ms, state.getCurrentWatermarkMs() + 1))
-    store_id, sale_date = key
-    yield pd.DataFrame(
-        {
-            "store_id": [store_id],
-            "sale_date": [sale_date],
-            "revenue_cents": pd.array([cents if priced else None], dtype="Int64"),
-            "units": pd.array([units if counted else None], dtype="Int64"),
-        }
-    )
-
+def counted_sales(feed: DataFrame, max_days_late: int = 7) -> DataFrame:
+    """Store, sale day, revenue in cents and quantity of the kept feed rows that count.
 
-def revenue_by_store_day_updates(feed: DataFrame, max_days_late: int = 7) -> DataFrame:
-    """Running revenue and units per (store_id, sale day) over counted feed rows, as updates.
-
-    Counted rows are kept rows dated at most ``max_days_late`` days before
-    their UTC landing date; later sales are dropped (see :func:`late_sales`).
-    Each key's state closes once the arrival watermark passes the last day a
-    counted row for it could land, so state stays bounded by the horizon.
+    A row counts if it is dated at most ``max_days_late`` days before its UTC landing date; later sales are dropped
+    (see :func:`late_sales`).
     """
-    # The watermark follows every landed line, before any is filtered out, so
-    # a file of only late or rejected lines still moves arrival time forward.
-    typed = typed_feed(feed.withWatermark("received_at", ARRIVAL_DELAY)).where(F.col("reject_reason").isNull())
-    counted = typed.where(
-        F.col("transaction_date").isNotNull() & (late_days(F.col("transaction_date"), F.col("received_at")) <= max_days_late)
-    )
-    close_ms = (F.unix_date(F.col("transaction_date")).cast("long") + max_days_late + 1) * DAY_MS
-    prepared = counted.select(
+    typed = typed_feed(feed).where(F.col("reject_reason").isNull() & F.col("transaction_date").isNotNull())
+    on_time = typed.where(late_days(F.col("transaction_date"), F.col("received_at")) <= max_days_late)
+    return on_time.select(
         "store_id",
         F.col("transaction_date").alias("sale_date"),
-        "received_at",
-        line_cents("quantity", "price").alias("line_cents"),
-        F.col("quantity").cast("long").alias("quantity"),
-        close_ms.alias("close_ms"),
+        line_cents("quantity", "price").alias("revenue_cents"),
+        F.col("quantity").cast("long").alias("units"),
     )
-    return prepared.groupBy("store_id", "sale_date").applyInPandasWithState(
-        _fold_revenue, _REVENUE_OUT, _REVENUE_STATE, "update", GroupStateTimeout.EventTimeTimeout
+
+
+def _day_sums(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("store_id", "sale_date").agg(F.sum("revenue_cents").alias("revenue_cents"), F.sum("units").alias("units"))
+
+
+def write_revenue_stream(feed: DataFrame, changelog_path: str, checkpoint_path: str):
+    """Start summing revenue and units per store and sale day; returns the streaming query.
+
+    Whether a row counts depends on that row alone, so each micro-batch is summed on its own and its sums are stored
+    under its number. No state is kept between micro-batches, and a busy store's rows are summed map-side.
+    """
+    store = changelog_writer(changelog_path)
+    return (
+        counted_sales(feed)
+        .writeStream.foreachBatch(lambda batch, number: store(_day_sums(batch), number))
+        .option("checkpointLocation", checkpoint_path)
+        .trigger(availableNow=True)
+        .start()
     )
 
 
@@ -232,9 +209,8 @@ def latest_versions(spark: SparkSession, changelog_path: str, keys: list[str], v
 
 
 def revenue_by_store_day_final(spark: SparkSession, changelog_path: str) -> DataFrame:
-    """Final revenue per store and sale day from the update stream's changelog."""
-    latest = latest_versions(spark, changelog_path, ["store_id", "sale_date"], ["revenue_cents", "units"])
-    return latest.select(
+    """Revenue and units per store and sale day, over the sums of all micro-batches."""
+    return _day_sums(spark.read.parquet(changelog_path)).select(
         "store_id", "sale_date", cents_to_amount("revenue_cents").alias("revenue"), F.col("units").cast("bigint").alias("units")
     )
 
@@ -242,15 +218,18 @@ def revenue_by_store_day_final(spark: SparkSession, changelog_path: str) -> Data
 def batch_loader(table_path: str, quarantine_path: str):
     """A foreachBatch sink loading whole landing batches into the typed table and quarantine.
 
-    Each landing batch is a partition (batch_id) of both tables, written with
-    dynamic partition overwrite: a micro-batch replayed after a stop replaces
-    exactly the partitions it wrote before, so every batch lands whole and once.
+    Both tables are partitioned by micro-batch (``load_id``), then landing
+    batch, and written with dynamic partition overwrite: a micro-batch replayed
+    after a stop replaces exactly what it wrote before, and a landing batch that
+    arrives in several files keeps all of them.
     """
+
     def load(batch: DataFrame, epoch_id: int) -> None:
         typed = typed_feed(batch).persist()
         try:
             for rows, path in ((kept_rows(typed), table_path), (quarantined_rows(typed), quarantine_path)):
-                rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path)
+                rows = rows.withColumn("load_id", F.lit(epoch_id).cast("long"))
+                rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("load_id", "batch_id").parquet(path)
         finally:
             typed.unpersist()
 

@@ -76,3 +76,10 @@ def test_sample_is_stratified_and_repeatable(spark, data_root):
         spark.conf.set("spark.sql.shuffle.partitions", previous)
     other_seed = retail_reports.sample_sales_by_category(spark, data_dir, seed=11)
     assert other_seed.exceptAll(sample).count() > 0
+
+
+def test_empty_text_is_a_value(spark):
+    from shelfwise.operators.approx import approx_distinct_per_group
+
+    rows = spark.createDataFrame([("s", ""), ("s", None), ("t", None)], "store string, product string")
+    assert {tuple(r) for r in approx_distinct_per_group(rows, "store", "product").collect()} == {("s", 1), ("t", 0)}

@@ -76,12 +76,11 @@ def test_rollup_levels(star):
     assert rows[(2, None, None)] == 6.5
 
 
-@pytest.mark.parametrize("broadcast_max_rows", [0, reports.BROADCAST_MAX_ROWS], ids=["shuffle-join", "broadcast-join"])
-def test_star_totals_equal_row_level_totals(spark, odd_dir, broadcast_max_rows):
-    """Grouped revenue adds up to line revenue, on both plans, against a plain row-level aggregation."""
+def test_star_totals_equal_row_level_totals(spark, odd_dir):
+    """Grouped revenue adds up to line revenue, against a plain row-level aggregation."""
     t = load_retail_tables(spark, odd_dir)
     keys = ["store_id", "category"]
-    fast = reports.star_totals(t.sales, t.products, t.stores, keys, broadcast_max_rows=broadcast_max_rows)
+    fast = reports.star_totals(t.sales, t.products, t.stores, keys)
     enriched = enrich.join_stores(enrich.join_products(t.sales, t.products), t.stores)
     slow = enriched.groupBy(*keys).agg(
         F.sum(line_cents("quantity", "price")).alias("revenue_cents"),

@@ -8,6 +8,9 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from shelfwise.sources.writers import write_table
+from shelfwise.sources.schemas import PRODUCTS_SCHEMA, SALES_SCHEMA, STORES_SCHEMA
+from shelfwise.operators import quality, reports
 from shelfwise.functions.bands import price_band
 from shelfwise.plans import export_jobs, retail_reports
 from shelfwise.sources.readers import read_table
@@ -82,5 +85,32 @@ def test_pivot_cells_equal_monthly_totals(spark, odd_dir):
     for r in pivot.collect():
         for c in pivot.columns[2:]:
             cells[(r["year"], r["month"], c)] = r[c]
+    names = reports.column_names([r[0] for r in retail_reports.load_retail_tables(spark, odd_dir).products.select("category").distinct().collect()])
     for r in monthly:
-        assert cells[(r["year"], r["month"], r["category"] if r["category"] is not None else "null")] == r["total_quantity_sold"]
+        assert cells[(r["year"], r["month"], names[r["category"]])] == r["total_quantity_sold"]
+
+
+def test_pivot_can_be_written(spark, scratch_dir):
+    products = [("p1", "a", "Beverages"), ("p2", "b", "BEVERAGES"), ("p3", "c", None), ("p4", "d", "null"), ("p5", "e", ""), ("p6", "f", "Year")]
+    sales = [(f"t{i}", "s1", p[0], i + 1, "2024-01-05", 1.0) for i, p in enumerate(products)]
+    pivot = reports.monthly_quantity_pivot(
+        spark.createDataFrame(sales, SALES_SCHEMA), spark.createDataFrame(products, PRODUCTS_SCHEMA), spark.createDataFrame([("s1", "x", "y")], STORES_SCHEMA)
+    )
+    pivot.write.parquet(os.path.join(scratch_dir, "pivot"))
+    row = spark.read.parquet(os.path.join(scratch_dir, "pivot")).first()
+    assert len(row) == 8 and sorted(row[2:]) == [1, 2, 3, 4, 5, 6]
+
+
+def test_band_step_fails_however_it_is_read(spark, small_dir):
+    with pytest.raises(quality.InvalidPriceError, match="invalid price"):
+        retail_reports.enriched_with_band(spark, small_dir)
+
+
+def test_exports_from_csv_equal_those_from_parquet(spark, clean_dir, scratch_dir):
+    tables, folder = retail_reports.load_retail_tables(spark, clean_dir), os.path.join(scratch_dir, "csv")
+    for name, table in (("products", tables.products), ("stores", tables.stores), ("transactions", tables.sales)):
+        write_table(table, f"{folder}/{name}.csv", "csv", "overwrite")
+    out = os.path.join(scratch_dir, "from-csv")
+    export_jobs.retail_export_job(spark, folder, output_dir=out)
+    revenue = read_table(spark, f"{out}/revenue_by_store_category", "csv", export_jobs.REVENUE_TEXT_SCHEMA)
+    assert _same(revenue, retail_reports.revenue_formatted(spark, clean_dir))

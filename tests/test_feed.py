@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import datetime as dt
 import math
 
@@ -85,3 +87,16 @@ def test_conversion_audit_adds_up(spark, odd_dir):
     n = raw.count()
     for r in feed.conversion_audit(raw).collect():
         assert r["converted_values"] + r["failed_values"] + r["null_values"] == n
+
+
+def test_merge_job_run_on_its_own_result_changes_nothing(spark, odd_dir, scratch_dir):
+    from shelfwise.plans.feed_jobs import feed_upsert_transactions
+
+    folder = os.path.join(scratch_dir, "merged")
+    for name in ("products", "stores", "transaction_feed"):
+        spark.read.parquet(f"{odd_dir}/{name}.parquet").write.parquet(f"{folder}/{name}.parquet")
+    once = feed_upsert_transactions(spark, odd_dir, os.path.join(scratch_dir, "one"))
+    spark.read.parquet(os.path.join(scratch_dir, "one", "sales")).write.parquet(f"{folder}/transactions.parquet")
+    twice = feed_upsert_transactions(spark, folder, os.path.join(scratch_dir, "two"))
+    columns = [c for c in once.columns if c != "source"]
+    assert once.count() == twice.count() and once.select(columns).exceptAll(twice.select(columns)).count() == 0

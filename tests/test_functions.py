@@ -147,3 +147,13 @@ def test_float_from_text(spark, text, expected):
         assert got is None
     else:
         assert got == pytest.approx(expected, rel=1e-6)
+
+
+def test_signed_years_and_trailing_newlines_are_refused(spark):
+    from shelfwise.functions.dates import parse_date
+    from shelfwise.functions.text_types import float_from_text, int_from_text
+
+    dates = spark.createDataFrame([("March 05, +12023",), ("March 05, -2023",), ("March 05, 2023\n",), ("-023-01-02",), ("March 05, 2023",)], "d string")
+    assert [r[0] is None for r in dates.select(parse_date("d")).collect()] == [True] * 4 + [False]
+    row = spark.createDataFrame([("12\n", "1.5\n")], "i string, f string").select(int_from_text("i"), float_from_text("f")).first()
+    assert tuple(row) == (None, None)

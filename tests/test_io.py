@@ -110,14 +110,6 @@ def test_enforce_types(spark):
         enforce_types(df.drop("price"), schema)
 
 
-def test_partitioned_exports_spread_small_inputs_over_every_core(spark):
-    from shelfwise.plans.export_jobs import partitioned_write_tasks
-
-    sales = spark.range(100)
-    assert partitioned_write_tasks(spark, sales) == spark.sparkContext.defaultParallelism
-    assert partitioned_write_tasks(spark, sales, max_rows=10) is None
-
-
 def test_command_line_runs_a_job(spark, small_dir, scratch_dir):
     from shelfwise.__main__ import find_job, main
 

@@ -27,26 +27,19 @@ def test_revenue_reads_only_needed_columns_and_pushes_key_filters(spark, small_d
     assert "PushedFilters: [IsNotNull(product_id), IsNotNull(store_id)]" in plan
 
 
-def test_large_masters_are_joined_after_map_side_pre_aggregation(spark, small_dir):
-    t = load_retail_tables(spark, small_dir)
-    plan = plan_text(reports.star_totals(t.sales, t.products, t.stores, ["store_id", "category"], broadcast_max_rows=0))
-    physical = plan.split("\n\n")[0]
-    lines = [line.strip() for line in physical.splitlines()]
-    # Reading the tree bottom-up, the sales scan feeds a partial HashAggregate before its first Exchange.
-    sales_scan = max(i for i, line in enumerate(lines) if line.endswith("Scan parquet  (1)"))
-    above = [line for line in lines[:sales_scan] if "Exchange" in line or "HashAggregate" in line]
-    assert "HashAggregate" in above[-1] and "Exchange" in above[-2]
-    assert "BroadcastExchange" not in physical or "BroadcastHashJoin" in physical
-
-
-def test_small_masters_are_broadcast_behind_the_size_check(spark, small_dir):
-    tree = plan_text(retail_reports.revenue_by_store_category(spark, small_dir)).split("\n\n")[0]
-    assert tree.count("BroadcastHashJoin") == 2
+def test_reports_leave_the_choice_of_join_to_spark(spark, small_dir):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    tree = lambda: plan_text(retail_reports.revenue_by_store_category(spark, small_dir)).split("\n\n")[0]
+    assert tree().count("BroadcastHashJoin") == 2
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert "Broadcast" not in tree() and tree().count("SortMergeJoin") == 2
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
 
 
 def test_no_python_evaluation_on_row_paths(spark, small_dir):
     jobs = [
-        retail_reports.enriched_with_band,
         retail_reports.price_bands,
         retail_reports.enriched_sales,
         retail_reports.revenue_formatted,

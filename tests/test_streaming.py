@@ -75,10 +75,11 @@ def test_dedup_survives_a_restart(spark, landing, scratch_dir):
 
 def test_revenue_stream_drops_late_sales(spark, landing, scratch_dir):
     log, chk = os.path.join(scratch_dir, "rev"), os.path.join(scratch_dir, "rev-chk")
-    query = fs.write_update_stream(fs.revenue_by_store_day_updates(fs.read_landed_feed(spark, landing, 1)), log, chk)
-    fs.run_to_end(query)
-    # The last file lands more than eight days after 10 October, so both day keys are closed and evicted.
-    assert [op["numRowsTotal"] for op in query.lastProgress["stateOperators"]] == [0]
+    first = fs.write_revenue_stream(fs.read_landed_feed(spark, landing, 1), log, chk)
+    while first.isActive and (first.lastProgress is None or first.lastProgress["batchId"] < 1):
+        time.sleep(0.1)
+    first.stop()
+    fs.run_to_end(fs.write_revenue_stream(fs.read_landed_feed(spark, landing, 1), log, chk))
     got = {(r["store_id"], str(r["sale_date"])): (r["revenue"], r["units"]) for r in fs.revenue_by_store_day_final(spark, log).collect()}
     # Lines dated more than 7 days before landing (b in file 0, a in file 3) are late and
     # dropped; every on-time line counts, re-sends included; a null store is its own group.
@@ -106,3 +107,15 @@ def test_incremental_load_restarts_without_loss_or_repeat(spark, landing, scratc
         (r[0], r[2]) for r in LINES if r[7] != "x"
     )
     assert spark.read.parquet(os.path.join(scratch_dir, "quar")).select("reject_reason").first()[0] == "quantity"
+
+
+def test_a_batch_in_two_files_is_loaded_whole(spark, scratch_dir):
+    root = os.path.join(scratch_dir, "split-batch")
+    for number in (0, 1):
+        lines = [_line(7, 2 + 10 * number + k, f"n{number}{k}", T0) for k in range(3)]
+        spark.createDataFrame(lines, FEED_SCHEMA).coalesce(1).write.mode("append").parquet(root)
+        time.sleep(1.1)
+    args = (spark, root, os.path.join(scratch_dir, "t"), os.path.join(scratch_dir, "q"), os.path.join(scratch_dir, "c"), 1)
+    fs.run_to_end(fs.start_feed_load(*args))
+    fs.run_to_end(fs.start_feed_load(*args))
+    assert sorted(r["line_no"] for r in spark.read.parquet(args[2]).collect()) == [2, 3, 4, 12, 13, 14]
