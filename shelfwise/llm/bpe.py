@@ -1,32 +1,28 @@
 """Byte-level byte-pair encoding and decoding with a given vocabulary.
 
-Texts are split into pieces that merges never cross. Every distinct piece of the corpus is encoded once, by Spark
-functions: a fold over its bytes that joins the pair of lowest rank again and again. The encoded pieces are stored as
-sorted hash arrays; texts are then encoded by looking their pieces up. Decoding joins the byte strings of the ids.
+Texts are split into pieces that merges never cross. Every distinct piece of the corpus is encoded once, by
+a fold over its bytes that joins the pair of lowest rank again and again. The encoded pieces are stored as sorted hash
+arrays; texts are then encoded by looking their pieces up. Decoding joins the byte strings of the ids.
 """
 
 from __future__ import annotations
 
 import base64
-import json
+import heapq
 import os
-import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.llm.common import read_documents, text_blocks
 from shelfwise.llm.hash_store import HashStore, new_store, slot_bits, slot_of, write_slot
 from shelfwise.llm.hashing import Spans, mix
-from shelfwise.llm.quality import let
 
-#: The rank map is an array of small maps, as Spark searches a map entry by entry.
-RANK_MAPS = 1 << 15
-NO_RANK = (1 << 31) - 1
 #: Distinct pieces that a text adds to the corpus, about; it only sets the number of files.
 PIECES_OF_TEXT = 20
 _LETTER, _NUMBER, _OTHER, _WHITE = 0, 1, 2, 3
@@ -99,45 +95,41 @@ def piece_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.n
     return mix(Spans(data).hash(starts, ends) + (ends - starts).astype(np.uint64))
 
 
-def merged_ids(piece: Column, tokens: list[bytes]) -> Column:
-    """Ids of a piece (binary), by folding ranked merges over its bytes, which are written as hexadecimal digits."""
-    maps: list[dict[str, int]] = [{} for _ in range(RANK_MAPS)]
-    for rank, token in enumerate(tokens):
-        digits = token.hex().upper()
-        maps[zlib.crc32(digits.encode()) % RANK_MAPS][digits] = rank
-    ranks = F.from_json(F.lit(json.dumps(maps)), "array<map<string,int>>")  # a literal, once the query is planned
-    rank = lambda token: F.coalesce(F.try_element_at(F.get(ranks, (F.crc32(token) % RANK_MAPS).cast("int")), token), F.lit(NO_RANK))
+def merged_ids(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
+    """Ids of a piece: a fold of merges over its bytes, always of the neighbours whose joined bytes rank lowest.
 
-    def step(state: Column, _: Column) -> Column:
-        def merge(k: Column) -> Column:
-            parts, pairs = state["parts"], state["pairs"]
-            joined = F.concat(F.get(parts, k - 1), F.get(parts, k))
-            left = F.when(k > 1, F.array(rank(F.concat(F.get(parts, k - 2), joined)))).otherwise(F.array().cast("array<int>"))
-            right = F.when(k + 1 < F.size(parts), F.array(rank(F.concat(joined, F.get(parts, k + 1))))).otherwise(F.array().cast("array<int>"))
-            rest = lambda values: F.slice(values, k + 2, F.size(values))
-            return F.struct(
-                F.concat(F.slice(parts, 1, k - 1), F.array(joined), rest(parts)).alias("parts"),
-                F.concat(F.slice(pairs, 1, F.greatest(k - 2, F.lit(0))), left, right, rest(pairs)).alias("pairs"),
-            )
-
-        least = F.array_min(state["pairs"])
-        return F.when(F.coalesce(least, F.lit(NO_RANK)) == NO_RANK, state).otherwise(
-            let(F.array_position(state["pairs"], least).cast("int"), merge)
-        )
-
-    def fold(digits: Column) -> Column:
-        parts = F.transform(F.sequence(F.lit(1), F.length(digits), F.lit(2)), lambda i: F.substring(digits, i, F.lit(2)))
-
-        def run(parts: Column) -> Column:
-            following = F.slice(parts, 2, F.size(parts))
-            pairs = F.slice(F.zip_with(parts, following, lambda a, b: rank(F.concat(a, b))), 1, F.size(parts) - 1)
-            start = F.struct(parts.alias("parts"), pairs.alias("pairs"))
-            return F.transform(F.aggregate(F.sequence(F.lit(1), F.size(parts)), start, step)["parts"], rank)
-
-        whole = rank(digits)
-        return F.when(whole != NO_RANK, F.array(whole)).otherwise(let(parts, run))
-
-    return let(F.hex(piece), fold)
+    Equal ranks go from left to right. A queue of pairs keeps long pieces cheap.
+    """
+    size = len(piece)
+    if piece in ranks:
+        return [ranks[piece]]
+    end = list(range(1, size + 1))  # where the part that starts here ends; 0 once it belongs to another
+    before = list(range(-1, size - 1))  # where the part before it starts
+    queue: list[tuple[int, int, int]] = []
+
+    def offer(start: int, stop: int) -> None:
+        rank = ranks.get(piece[start:stop])
+        if rank is not None:
+            heapq.heappush(queue, (rank, start, stop))
+
+    for start in range(size - 1):
+        offer(start, start + 2)
+    while queue:
+        _, start, stop = heapq.heappop(queue)
+        middle = end[start]
+        if not middle or middle == size or end[middle] != stop:
+            continue  # one of the two has been merged since
+        end[start], end[middle] = stop, 0
+        if start:
+            offer(before[start], stop)
+        if stop < size:
+            before[stop] = start
+            offer(start, end[stop])
+    ids, start = [], 0
+    while start < size:
+        ids.append(ranks[piece[start : end[start]]])
+        start = end[start]
+    return ids
 
 
 class Codec:
@@ -194,22 +186,20 @@ def encoded_pieces(docs: DataFrame, tokens: list[bytes]) -> tuple[str, int]:
 
     bits, path = max(6, slot_bits(docs.count() * PIECES_OF_TEXT)), new_store(docs.sparkSession)
 
+    vocabulary = docs.sparkSession.sparkContext.broadcast({token: rank for rank, token in enumerate(tokens)})
+
     def write(table: pa.Table) -> pa.Table:
-        keys = table["key"].to_numpy().view(np.uint64)
-        order = np.argsort(keys)
-        lists = table["ids"].combine_chunks().take(pa.array(order))
-        counts = lists.value_lengths().to_numpy().astype(np.int32)
+        keys, at = np.unique(table["key"].to_numpy().view(np.uint64), return_index=True)
+        ids = [merged_ids(piece, vocabulary.value) for piece in table["piece"].take(pa.array(at)).to_pylist()]
+        counts = np.array([len(i) for i in ids], np.int32)
         write_slot(path, table["slot"][0].as_py(), {
-            "keys": keys[order], "count": counts, "begin": np.cumsum(counts, dtype=np.int64) - counts,
-            "ids": lists.flatten().to_numpy().astype(np.uint32),
+            "keys": keys, "count": counts, "begin": np.cumsum(counts, dtype=np.int64) - counts,
+            "ids": np.fromiter(chain.from_iterable(ids), np.uint32, int(counts.sum())),
         })
         return pa.table({"n": pa.array([len(keys)], pa.int64())})
 
-    # One shuffle, by slot, serves both the search for distinct pieces and the writing of slots.
     found = docs.select("text").mapInArrow(pieces, "key long, piece binary").withColumn("slot", slot_of(F.col("key"), bits))
-    distinct = found.repartition("slot").groupBy("slot", "key").agg(F.first("piece").alias("piece"))
-    ids = distinct.select("key", "slot", merged_ids(F.col("piece"), tokens).alias("ids"))
-    ids.groupBy("slot").applyInArrow(write, "n long").agg(F.sum("n")).collect()
+    found.groupBy("slot").applyInArrow(write, "n long").agg(F.sum("n")).collect()
     return path, bits
 
 
