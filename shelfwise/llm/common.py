@@ -14,7 +14,7 @@ from shelfwise.plans.workspace import run_folder
 #: Bytes that part words: space, tab, newline, vertical tab, form feed, carriage return.
 WORD = r"[^\x20\x09-\x0D]+"
 #: Texts are worked on in blocks of about so many bytes, so that arrays stay small.
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 18
 
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -39,7 +39,7 @@ class Spans:
     def __init__(self, symbols: np.ndarray):
         if symbols.dtype == np.uint8:
             symbols = BYTE_CODES[symbols]
-        self.power, self.inverse = _powers(max(20, int(len(symbols) + 1).bit_length()))
+        self.power, self.inverse = _powers(max(19, int(len(symbols) + 1).bit_length()))
         self.sums = np.zeros(len(symbols) + 1, np.uint64)
         np.cumsum(symbols * self.power[: len(symbols)], out=self.sums[1:])
 

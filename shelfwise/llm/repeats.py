@@ -23,7 +23,7 @@ from shelfwise.llm.common import document_key, store, text_blocks
 from shelfwise.llm.hashing import mix
 
 #: Distinct stretches to refine in one shard, about.
-SHARD_STRETCHES = 4000
+SHARD_STRETCHES = 2000
 #: Bits of the map that tells texts with repeats from most texts without; 2 MB at any size of the input.
 MAP_BITS = 1 << 24
 
