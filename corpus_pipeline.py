@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.llm.bpe import encode_documents
-from shelfwise.llm.common import read_documents, store
+from shelfwise.llm.common import limit_batches, read_documents, store
 from shelfwise.llm.language_id import UNDETERMINED, identify_languages
 from shelfwise.llm.mixing import mix_sources
 from shelfwise.llm.near_dedup import without_near_duplicates
@@ -19,6 +19,7 @@ from shelfwise.llm.personal_data import redact
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents whose language can be told; those without any letter go."""
+    limit_batches(spark)
     return identify_languages(docs).where(F.col("lang_pred") != UNDETERMINED).select(*docs.columns)
 
 

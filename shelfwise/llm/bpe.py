@@ -40,7 +40,8 @@ def _classes() -> np.ndarray:
     """Class of every code point: letter, number, white space or other."""
     import regex
 
-    every = "".join(map(chr, (p for p in range(0x110000) if not 0xD800 <= p < 0xE000)))
+    points = np.arange(0x110000, dtype=np.uint32)
+    every = points[(points >> 11) != 27].tobytes().decode("utf-32-le")  # all but surrogates
     found = np.full(0x110000, _OTHER, np.uint8)
     for number, pattern in ((_LETTER, r"\p{L}+"), (_NUMBER, r"\p{N}+"), (_WHITE, r"\s+")):
         for match in regex.finditer(pattern, every):

@@ -15,10 +15,20 @@ from shelfwise.plans.workspace import run_folder
 WORD = r"[^\x20\x09-\x0D]+"
 #: Texts are worked on in blocks of about so many bytes, so that arrays stay small.
 BLOCK_BYTES = 1 << 18
+#: Rows of an Arrow batch.
+BATCH_ROWS = 2000
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Let the session hand Python at most ``BATCH_ROWS`` rows at a time: texts are much longer than usual values."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(name)) <= BATCH_ROWS:
+        spark.conf.set(name, BATCH_ROWS)
 
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The documents table of ``folder``."""
+    limit_batches(spark)
     return spark.read.parquet(f"{folder}/documents.parquet")
 
 

@@ -23,7 +23,7 @@ UNDETERMINED = "und"
 #: Labelled texts per language that training reads at most.
 TRAINING_TEXTS = 100
 #: Characters of training text in all, shared equally by the languages: this bounds the automata's size.
-TRAINING_CHARS = 120_000
+TRAINING_CHARS = 80_000
 #: Texts are parsed in pieces of so many characters, many at a time.
 PIECE = 256
 _BREAK, _OTHER, _PAD = 0, 1, 2
