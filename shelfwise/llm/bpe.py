@@ -23,6 +23,8 @@ from shelfwise.llm.common import read_documents, text_blocks
 from shelfwise.llm.hash_store import HashStore, new_store, slot_bits, slot_of, write_slot
 from shelfwise.llm.hashing import Spans, mix
 
+#: Pieces that a task remembers, so as not to send them again; it may forget them at any time.
+REMEMBERED_PIECES = 500_000
 #: Distinct pieces that a text adds to the corpus, about; it only sets the number of files.
 PIECES_OF_TEXT = 20
 _LETTER, _NUMBER, _OTHER, _WHITE = 0, 1, 2, 3
@@ -173,14 +175,16 @@ def encoded_pieces(docs: DataFrame, tokens: list[bytes]) -> tuple[str, int]:
     """Encode every distinct piece of the texts once; returns the address and slot bits of the stored result."""
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()
         for batch in batches:
-            seen = np.zeros(0, np.uint64)
             for _, data, bounds in text_blocks(batch["text"]):
                 starts, ends, _ = split_pieces(data, bounds)
                 keys, at = np.unique(piece_hashes(data, starts, ends), return_index=True)
-                new = ~np.isin(keys, seen)
+                new = np.fromiter((key not in seen for key in keys.tolist()), bool, len(keys))
                 keys, at = keys[new], at[new]
-                seen = np.concatenate((seen, keys))
+                if len(seen) > REMEMBERED_PIECES:
+                    seen.clear()
+                seen.update(keys.tolist())
                 raw = data.tobytes()
                 found = [raw[b:e] for b, e in zip(starts[at].tolist(), ends[at].tolist())]
                 yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(found, pa.binary())], ["key", "piece"])
