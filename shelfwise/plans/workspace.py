@@ -14,11 +14,9 @@ from pyspark.sql import SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The session's shared folder: ``spark.checkpoint.dir``, or the context's checkpoint directory."""
+    """The session's shared folder: ``spark.checkpoint.dir``, the context's checkpoint directory, or else the warehouse."""
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
-    return root.rstrip("/")
+    return (root or spark.conf.get("spark.sql.warehouse.dir")).rstrip("/")
 
 
 def run_folder(spark: SparkSession, job: str) -> str:
