@@ -275,11 +275,15 @@ def rejects_by_reason(typed: DataFrame) -> DataFrame:
     )
 
 
-def late_share_by_store(typed: DataFrame, late_after_days: int = 7) -> DataFrame:
-    """Per store_id of kept, dated feed lines: lines, lines landing more than ``late_after_days`` late, and their share."""
+def late_share(typed: DataFrame, by_week: bool = False, late_after_days: int = 7) -> DataFrame:
+    """Per store_id of kept, dated feed lines: lines, lines landing more than ``late_after_days`` late, and their share.
+
+    With ``by_week`` also per ``week_start``, the Monday on or before the UTC landing day.
+    """
+    keys = ["store_id", *([F.trunc(utc_date("received_at"), "week").alias("week_start")] if by_week else [])]
     dated = typed.where(F.col("reject_reason").isNull() & F.col("transaction_date").isNotNull())
     late = late_days(F.col("transaction_date"), F.col("received_at")) > late_after_days
-    per_store = dated.groupBy("store_id").agg(
+    counted = dated.groupBy(*keys).agg(
         F.count(F.lit(1)).cast("bigint").alias("dated_lines"), F.count_if(late).cast("bigint").alias("late_lines")
     )
-    return per_store.withColumn("late_share", F.col("late_lines") / F.col("dated_lines"))
+    return counted.withColumn("late_share", F.col("late_lines") / F.col("dated_lines"))

@@ -166,6 +166,11 @@ def dimension_key_conflicts(df: DataFrame, table_name: str, key: str) -> DataFra
     )
 
 
+def outer_trimmed(column: str) -> Column:
+    """Text without the white space before and after it."""
+    return F.regexp_replace(F.col(column), r"^\s+|\s+$", "")
+
+
 def text_variants(df: DataFrame, column: str) -> DataFrame:
     """Distinct non-null values of ``column`` that share their trimmed, lower-cased form with another.
 
@@ -175,7 +180,7 @@ def text_variants(df: DataFrame, column: str) -> DataFrame:
     """
     _check_columns(df, [column])
     labels = df.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).cast("bigint").alias("product_rows"))
-    normalized = labels.withColumn("normalized", F.lower(F.regexp_replace(F.col(column), r"^\s+|\s+$", "")))
+    normalized = labels.withColumn("normalized", F.lower(outer_trimmed(column)))
     spelled = F.count(F.lit(1)).over(Window.partitionBy("normalized"))
     return normalized.withColumn("_spellings", spelled).where(F.col("_spellings") > 1).select(
         "normalized", column, "product_rows"

@@ -1,14 +1,8 @@
 """Revenue and volume reports over enriched sales.
 
-Aggregate reports never materialize the enriched rows. When the product and
-store masters are proven small (a bounded row count), they are broadcast and
-sales are summed per report key right after the join, so only partial sums
-are shuffled. Beyond that bound, sales are first summed per (store_id,
-product_id) plus any sale-level keys (day, month, band), which Spark does
-map-side before its shuffle; only those partial sums are joined to the masters
-and summed again to the report's keys. Because a master row listed n times
-multiplies every partial sum by n, both plans give exactly the totals of the
-row-level join, and hot stores or products collapse before any shuffle.
+Aggregate reports never materialize the enriched rows: sales are joined to the
+masters and summed per report key, map-side first, so only partial sums are
+shuffled for the report.
 
 Revenue is summed in whole cents (see :mod:`shelfwise.functions.money`) and
 returned as DOUBLE; it is null for a group where nothing was added.
@@ -110,6 +104,20 @@ def monthly_quantity(sales: DataFrame, products: DataFrame, stores: DataFrame) -
     ).orderBy(F.col("year").asc_nulls_first(), F.col("month").asc_nulls_first(), F.col("category").asc_nulls_first())
 
 
+def changed_quantities(published: DataFrame, rebuilt: DataFrame) -> DataFrame:
+    """Groups whose total differs between two monthly quantity reports: old_quantity, new_quantity and the change.
+
+    A group missing from a report counts as one whose total is null.
+    """
+    keys = ["year", "month", "category"]
+    both = published.select(*keys, F.col("total_quantity_sold").alias("old_quantity")).unionByName(
+        rebuilt.select(*keys, F.col("total_quantity_sold").alias("new_quantity")), allowMissingColumns=True
+    )
+    totals = both.groupBy(*keys).agg(F.max("old_quantity").alias("old_quantity"), F.max("new_quantity").alias("new_quantity"))
+    change = F.coalesce("new_quantity", F.lit(0)) - F.coalesce("old_quantity", F.lit(0))
+    return totals.where(~F.col("old_quantity").eqNullSafe(F.col("new_quantity"))).withColumn("change", change.cast("bigint"))
+
+
 def monthly_revenue_by_category(sales: DataFrame, products: DataFrame, stores: DataFrame) -> DataFrame:
     """Revenue per (year, month, category)."""
     totals = monthly_totals(sales, products, stores)

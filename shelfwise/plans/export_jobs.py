@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from shelfwise.functions.bands import invalid_price_reason, price_band
 from shelfwise.functions.money import format_cents, line_cents
 from shelfwise.operators import enrich, quality, reconcile, reports
+from shelfwise.plans.feed_jobs import feed_upsert_transactions
 from shelfwise.plans.workspace import run_folder
 from shelfwise.sources.readers import load_retail_tables, read_table
 from shelfwise.sources.writers import write_report, write_table
@@ -152,6 +153,22 @@ def monthly_report_export(spark: SparkSession, data_dir: str, output_dir: str |
     return read_table(spark, path, "csv", MONTHLY_SCHEMA)
 
 
+def monthly_report_restatement(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Monthly close: rebuild the monthly quantity report from sales merged with the landed feed, and list what changes.
+
+    The whole rebuilt report replaces the CSV export in ``output_dir``. Returned are the groups whose total differs from
+    that of the sales without the feed.
+    """
+    path = output_dir or run_folder(spark, "monthly_report_restatement")
+    t = load_retail_tables(spark, data_dir)
+    totals_path = run_folder(spark, "monthly_totals")
+    merged = feed_upsert_transactions(spark, data_dir)
+    write_table(reports.monthly_quantity(merged, t.products, t.stores), totals_path, "parquet", "overwrite")
+    rebuilt = spark.read.schema(MONTHLY_SCHEMA).parquet(totals_path)
+    write_ordered_csv(rebuilt, path)
+    return reports.changed_quantities(reports.monthly_quantity(t.sales, t.products, t.stores), rebuilt)
+
+
 def sink_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the formatted revenue report as CSV and read it back as text."""
     path = output_dir or run_folder(spark, "sink_csv")

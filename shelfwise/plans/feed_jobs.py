@@ -82,4 +82,9 @@ def feed_rejects_by_reason(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_sales_by_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of kept, dated feed lines per store that land more than seven days after the sale."""
-    return feed_ops.late_share_by_store(feed_ops.typed_feed(read_feed(spark, data_dir)))
+    return feed_ops.late_share(feed_ops.typed_feed(read_feed(spark, data_dir)))
+
+
+def late_sales_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same share per store and landing week, to see whether a store's files land later and later."""
+    return feed_ops.late_share(feed_ops.typed_feed(read_feed(spark, data_dir)), by_week=True)

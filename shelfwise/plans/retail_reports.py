@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from shelfwise.functions.bands import invalid_price_reason, price_band
 from shelfwise.functions.dates import parse_date
 from shelfwise.functions.dates import standardize_dates as standardize_date_columns
-from shelfwise.operators import approx, date_checks, enrich, quality, reports, sales_stats
+from shelfwise.operators import approx, date_checks, enrich, masters, quality, reports, sales_stats
 from shelfwise.sources.readers import load_retail_tables, table_path
 from shelfwise.sources.schemas import PRODUCTS_SCHEMA, SALES_SCHEMA, STORES_SCHEMA
 
@@ -376,6 +376,11 @@ def category_text_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.text_variants(_tables(spark, data_dir).products, "category")
 
 
+def clean_product_master(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per product and one spelling per category."""
+    return masters.clean_product_master(_tables(spark, data_dir).products)
+
+
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Filled and distinct values per sales column."""
     return quality.column_profile(_tables(spark, data_dir).sales)

@@ -485,3 +485,41 @@ WEEKDAY_REVENUE_BY_CATEGORY_SQL = f"""WITH {ENRICHED_CTE}
 SELECT category, CAST(isodow(transaction_date) AS INTEGER) AS weekday, CAST(sum(line_cents) AS DOUBLE) / 100 AS revenue,
        CAST(sum(quantity) AS BIGINT) AS units, CAST(count(*) AS BIGINT) AS sale_lines
 FROM enriched WHERE transaction_date IS NOT NULL GROUP BY 1, 2"""
+
+LATE_SALES_BY_WEEK_SQL = f"""WITH {_TYPED_FEED}
+SELECT store_id, CAST(date_trunc('week', received_day) AS DATE) AS week_start, CAST(count(*) AS BIGINT) AS dated_lines,
+       CAST(count(*) FILTER (WHERE d < received_day - 7) AS BIGINT) AS late_lines,
+       count(*) FILTER (WHERE d < received_day - 7) / CAST(count(*) AS DOUBLE) AS late_share
+FROM kept WHERE d IS NOT NULL GROUP BY 1, 2"""
+
+CLEAN_PRODUCT_MASTER_SQL = """
+WITH labelled AS (
+  SELECT *, regexp_replace(category, '^\\s+|\\s+$', '', 'g') AS label FROM products
+), spelled AS (
+  SELECT lower(label) AS key, label, row_number() OVER (PARTITION BY lower(label) ORDER BY count(*) DESC, label) AS place
+  FROM labelled WHERE label IS NOT NULL GROUP BY label
+), picked AS (
+  SELECT product_id, product_name, label,
+         row_number() OVER (PARTITION BY product_id ORDER BY category IS NULL, product_name IS NULL, product_name, category) AS place
+  FROM labelled WHERE product_id IS NOT NULL
+), versions AS (
+  SELECT product_id, CAST(count(*) AS BIGINT) AS versions FROM (SELECT DISTINCT * FROM products) GROUP BY product_id
+)
+SELECT p.product_id, p.product_name, s.label AS category, v.versions
+FROM picked p JOIN versions v ON v.product_id = p.product_id LEFT JOIN spelled s ON s.key = lower(p.label) AND s.place = 1
+WHERE p.place = 1"""
+
+
+def _monthly_total(sales: str) -> str:
+    return f"""SELECT CAST(year({_parsed('s.transaction_date')}) AS INTEGER) AS year, CAST(month({_parsed('s.transaction_date')}) AS INTEGER) AS month,
+       p.category, CAST(sum(s.quantity) AS BIGINT) AS total
+  FROM {sales} s JOIN products p ON s.product_id = p.product_id JOIN stores st ON s.store_id = st.store_id GROUP BY 1, 2, 3"""
+
+
+MONTHLY_REPORT_RESTATEMENT_SQL = f"""
+WITH merged AS ({FEED_UPSERT_TRANSACTIONS_SQL}), before AS ({_monthly_total('transactions')}), after AS ({_monthly_total('merged')})
+SELECT coalesce(b.year, a.year) AS year, coalesce(b.month, a.month) AS month, coalesce(b.category, a.category) AS category,
+       b.total AS old_quantity, a.total AS new_quantity, coalesce(a.total, 0) - coalesce(b.total, 0) AS change
+FROM before b FULL JOIN after a
+  ON b.year IS NOT DISTINCT FROM a.year AND b.month IS NOT DISTINCT FROM a.month AND b.category IS NOT DISTINCT FROM a.category
+WHERE b.total IS DISTINCT FROM a.total"""

@@ -114,3 +114,12 @@ def test_exports_from_csv_equal_those_from_parquet(spark, clean_dir, scratch_dir
     export_jobs.retail_export_job(spark, folder, output_dir=out)
     revenue = read_table(spark, f"{out}/revenue_by_store_category", "csv", export_jobs.REVENUE_TEXT_SCHEMA)
     assert _same(revenue, retail_reports.revenue_formatted(spark, clean_dir))
+
+
+def test_restated_report_replaces_the_published_one(spark, small_dir, scratch_dir):
+    path = f"{scratch_dir}/monthly"
+    write_table(spark.createDataFrame([(2020, 1, "Old", 5)], export_jobs.MONTHLY_SCHEMA), path, "csv", "overwrite")
+    changed = export_jobs.monthly_report_restatement(spark, small_dir, path).collect()
+    written = {(r.year, r.month, r.category): r.total_quantity_sold for r in read_table(spark, path, "csv", export_jobs.MONTHLY_SCHEMA).collect()}
+    assert changed and (2020, 1, "Old") not in written
+    assert all(written.get((r.year, r.month, r.category)) == r.new_quantity for r in changed)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from shelfwise.plans import feed_jobs
+from shelfwise.plans import export_jobs, feed_jobs
 from shelfwise.plans import retail_reports as jobs
 from shelfwise.plans import retail_sql as sql
 from tests.frames import assert_matches_sql
@@ -61,6 +61,9 @@ CASES = [
     (feed_jobs.feed_change_audit, sql.FEED_CHANGE_AUDIT_SQL),
     (feed_jobs.feed_rejects_by_reason, sql.FEED_REJECTS_BY_REASON_SQL),
     (feed_jobs.late_sales_by_store, sql.LATE_SALES_BY_STORE_SQL),
+    (feed_jobs.late_sales_by_week, sql.LATE_SALES_BY_WEEK_SQL),
+    (jobs.clean_product_master, sql.CLEAN_PRODUCT_MASTER_SQL),
+    (export_jobs.monthly_report_restatement, sql.MONTHLY_REPORT_RESTATEMENT_SQL),
 ]
 
 
