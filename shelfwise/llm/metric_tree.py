@@ -21,22 +21,24 @@ from pyspark.sql import functions as F
 from shelfwise.llm.common import store
 
 #: Vectors of a shard, about.
-SHARD_VECTORS = 20_000
+SHARD_VECTORS = 10_000
 #: Members of a page, about, and pages under one inner node.
-PAGE = 256
+PAGE = 1024
 FAN_OUT = 16
 #: Allowance for rounding, as a share of the squared distance.
 SLACK = 1e-9
+#: Whole numbers below this are exact in single precision.
+EXACT_SINGLE = 1 << 24
 
 
 class Node:
     """A ball of vectors: an inner node with smaller balls, or a page with members."""
 
-    __slots__ = ("center", "radius", "to_parent", "children", "members", "to_center")
+    __slots__ = ("center", "radius", "to_parent", "children", "vectors", "ids", "to_center")
 
     def __init__(self, center: np.ndarray):
         self.center, self.radius, self.to_parent = center, 0.0, 0.0
-        self.children, self.members, self.to_center = [], None, None
+        self.children, self.vectors, self.ids, self.to_center = [], None, None, None
 
 
 class MetricTree:
@@ -46,7 +48,8 @@ class MetricTree:
         norms = np.einsum("ij,ij->i", vectors, vectors)
         self.reach = int(norms.max(initial=0))
         self.points = np.column_stack((vectors, np.sqrt(self.reach - norms)))
-        self.vectors, self.ids = vectors, ids
+        # No sum within an inner product exceeds the greater squared length, so single precision is exact below 2^24.
+        self.vectors, self.ids = vectors.astype(np.float32 if self.reach < EXACT_SINGLE else np.float64), ids
         self.random = np.random.default_rng(seed)
         self.root = self._ball(np.arange(len(ids)), self.points.mean(axis=0))
 
@@ -67,15 +70,18 @@ class MetricTree:
                     node.children.append(child)
                 return node
         order = np.argsort(away, kind="stable")
-        node.members, node.to_center = members[order], away[order]
+        # Each page has its own copy, so that a search reads it in one stretch.
+        node.vectors, node.ids, node.to_center = self.vectors[members[order]], self.ids[members[order]], away[order]
         return node
 
     def search(self, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Scores and ids of the ``k`` best by inner product, ties to the smaller id."""
         point = np.append(query, 0.0)
         length = float(query @ query) + self.reach  # squared distance = length - 2 * inner product
-        scores, ids = np.zeros(0), np.zeros(0, np.int64)
-        limit = np.inf  # the distance that a vector must not exceed
+        if query @ query < EXACT_SINGLE:
+            query = query.astype(self.vectors.dtype)
+        scores, ids = np.zeros(0, self.vectors.dtype), np.zeros(0, np.int64)
+        least, limit = -np.inf, np.inf  # the score that a vector must reach, and the distance that it must not exceed
         distance = lambda node: float(np.sqrt(((node.center - point) ** 2).sum()))
         start = distance(self.root)
         queue = [(max(0.0, start - self.root.radius), 0, start, self.root)]
@@ -84,7 +90,7 @@ class MetricTree:
             bound, _, away, node = heapq.heappop(queue)
             if bound > limit:
                 break
-            if node.members is None:
+            if node.vectors is None:
                 for child in node.children:
                     if abs(away - child.to_parent) - child.radius > limit:
                         continue  # too far by the stored distances alone
@@ -95,15 +101,16 @@ class MetricTree:
                 continue
             first = np.searchsorted(node.to_center, away - limit, "left")
             last = np.searchsorted(node.to_center, away + limit, "right")
-            members = node.members[first:last]
-            found = self.vectors[members] @ query
-            scores, ids = np.append(scores, found), np.append(ids, self.ids[members])
-            if len(scores) > k:
+            found = node.vectors[first:last] @ query
+            good = np.flatnonzero(found >= least)
+            if not len(good):
+                continue
+            scores, ids = np.append(scores, found[good]), np.append(ids, node.ids[first:last][good])
+            if len(scores) >= k:
                 best = np.lexsort((ids, -scores))[:k]
                 scores, ids = scores[best], ids[best]
-            if len(scores) == k:
-                squared = length - 2 * scores.min()
-                limit = float(np.sqrt(max(0.0, squared) + SLACK * (length + 1)))
+                least = float(scores[-1])
+                limit = float(np.sqrt(max(0.0, length - 2 * least) + SLACK * (length + 1)))
         return scores, ids
 
 

@@ -28,6 +28,7 @@ def test_exact_results_with_ties_and_odd_vectors(spark, monkeypatch, shard):
     centers = rng.normal(size=(6, 8))
     rows = [(i, [float(x) for x in np.float32(centers[i % 6] + 0.2 * rng.normal(size=8))]) for i in range(600)]
     rows += [(1000 + i, rows[5][1]) for i in range(90)]
+    rows += [(3000, [9e4, -7e4] + [1.0 / 3] * 6), (3020, [5e3] * 8)]  # too long for single precision
     rows += [(2000, None), (2020, [1.0, None] + [0.0] * 6), (2040, [float("nan")] * 8), (2060, [float("inf")] * 8), (2080, [0.0] * 8)]
     table = spark.createDataFrame([*rows, rows[0]], "vec_id long, embedding array<float>")
     got = {tuple(r) for r in metric_tree.nearest_vectors(table).collect()}
