@@ -18,6 +18,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -114,6 +115,19 @@ def _dedup_schema() -> str:
     )
 
 
+def first_of_each_file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Drop lines that follow another of the same id, file and landing time in their Arrow batch.
+
+    Such a line is a re-delivery at any horizon and tells later lines nothing new. Dropping it before the shuffle keeps
+    an id with very many lines, like that of stray headers, from filling one task. Lines without an id stay.
+    """
+    same = ["transaction_id", "batch_id", "received_at"]
+    for batch in batches:
+        lines = batch.select([*same, "line_no"]).to_pandas().sort_values("line_no", kind="stable")
+        again = lines.duplicated(same) & lines["transaction_id"].notna()
+        yield batch.filter(pa.array(~again.sort_index().to_numpy()))
+
+
 def _make_dedup(horizon_us: int):
     def _drop_resent(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         if state.hasTimedOut:
@@ -145,11 +159,12 @@ def drop_resent_lines(feed: DataFrame, horizon_hours: int = 72) -> DataFrame:
     Earlier means a smaller (batch_id, line_no); it may itself have been
     dropped. Lines without an id are all kept. Per id the state is the latest
     landing time seen, dropped once the watermark passes it by the horizon.
-    Rows of one id are sorted within a micro-batch, which holds a bounded
-    number of landing files.
+    Repeats within a file mostly go before the shuffle; the remaining rows of
+    one id are sorted within a micro-batch, which holds a bounded number of
+    landing files.
     """
     horizon_us = horizon_hours * 3_600_000_000
-    feed = feed.withWatermark("received_at", ARRIVAL_DELAY)
+    feed = feed.mapInArrow(first_of_each_file, feed.schema).withWatermark("received_at", ARRIVAL_DELAY)
     named = feed.where(F.col("transaction_id").isNotNull()).withColumn("_received_us", F.unix_micros("received_at"))
     deduped = named.groupBy("transaction_id").applyInPandasWithState(
         _make_dedup(horizon_us), _dedup_schema(), _DEDUP_STATE, "append", GroupStateTimeout.EventTimeTimeout

@@ -73,6 +73,23 @@ def test_dedup_survives_a_restart(spark, landing, scratch_dir):
     assert state_rows == [1]
 
 
+def test_many_stray_headers_in_one_micro_batch(spark, scratch_dir):
+    """Made-up lines: two files full of header lines, split over several Arrow batches, and lines without an id."""
+    root = os.path.join(scratch_dir, "headers")
+    lines = [_line(b, n, "transaction_id" if n % 50 else None, T0 + dt.timedelta(hours=80 * b)) for b in (0, 1) for n in range(2000, 1, -1)]
+    spark.createDataFrame(lines, FEED_SCHEMA).repartition(3).write.parquet(root)
+    out, chk = os.path.join(scratch_dir, "headers-out"), os.path.join(scratch_dir, "headers-chk")
+    fs.run_to_end(fs.write_append_stream(fs.drop_resent_lines(fs.read_landed_feed(spark, root, 10)), out, chk))
+    got = sorted((r["batch_id"], r["line_no"]) for r in spark.read.schema(FEED_SCHEMA).parquet(out).collect())
+    assert got == sorted((b, n) for b in (0, 1) for n in range(2, 2001) if n == 2 or n % 50 == 0)
+
+
+def test_repeats_within_a_file_go_before_the_shuffle(spark):
+    feed = spark.createDataFrame([LINES[1], LINES[0], *LINES[2:5], LINES[3]], FEED_SCHEMA).coalesce(1)
+    left = feed.mapInArrow(fs.first_of_each_file, feed.schema).collect()
+    assert [(r["batch_id"], r["line_no"]) for r in left] == [(0, 2), (0, 4), (0, 5), (1, 2), (0, 5)]
+
+
 def test_revenue_stream_drops_late_sales(spark, landing, scratch_dir):
     log, chk = os.path.join(scratch_dir, "rev"), os.path.join(scratch_dir, "rev-chk")
     first = fs.write_revenue_stream(fs.read_landed_feed(spark, landing, 1), log, chk)
