@@ -2,8 +2,9 @@
 
 Every document becomes one row of counts in a single pass of built-in functions; no text is shuffled. The counts of each
 language's documents, added up, are the reference distributions. A document passes if the Jensen-Shannon distance
-between its distributions and those of the nearest language stays small. Documents too short for a distribution to
-mean anything are not judged by it.
+between its distributions and those of the nearest language stays small. Common words are compared with each other, and
+all together with the other words, so that a text without any is far from every language. Documents too short for a
+distribution to mean anything are not judged by it.
 """
 
 from __future__ import annotations
@@ -30,7 +31,12 @@ CLASSES = [r"\p{Lu}", r"\p{Nd}", r"[.,;:!?'\x22()-]"]
 #: Largest distance, from 0 to 1, of a document that is kept.
 MAX_CLASS_DISTANCE = 0.3
 MAX_WORD_DISTANCE = 0.75
-#: Words from which a document is compared by character classes, and common words from which it is by words.
+#: The same for having fewer common words than usual, in a very long document. Chance moves short ones further: for n
+#: words, ``SHARE_CHANCE`` over n is added to the square of the limit.
+MAX_SHARE_DISTANCE = 0.12
+SHARE_CHANCE = 1.5
+#: Words from which a document is compared by character classes and its share of common words, and common words from
+#: which these are compared with each other.
 MIN_WORDS = 20
 MIN_COMMON_WORDS = 30
 
@@ -117,15 +123,23 @@ def distributions(measured: DataFrame) -> DataFrame:
     ).withColumn("word_shares", shares(F.col("common"), F.col("n_common")))
 
 
-def references(measured: DataFrame) -> list[tuple[list[float], list[float]]]:
-    """Mean class and word shares of the documents of each language in ``COMMON_WORDS``; at most one pair for each."""
+def references(measured: DataFrame) -> list[tuple[list[float], list[float], float]]:
+    """Mean class and word shares of the documents of each language in ``COMMON_WORDS``, and the share of common words
+    among all; at most one row for each."""
     whole = measured.where(F.col("lang").isin(list(COMMON_WORDS)) & (F.col("n_words") >= MIN_WORDS))
     mean = lambda name, n: F.array(*(F.avg(F.col(name)[i]) for i in range(n)))
     found = whole.groupBy("lang").agg(
         mean("class_shares", len(CLASSES) + 3).alias("c"),
         F.array(*(F.sum(F.col("common")[i]) / F.greatest(F.lit(1), F.sum("n_common")) for i in range(len(WORDS)))).alias("w"),
+        (F.sum("n_common") / F.sum("n_words")).alias("common"),
     )
-    return [(row.c, row.w) for row in found.orderBy("lang").collect()]
+    return [(row.c, row.w, row.common) for row in found.orderBy("lang").collect()]
+
+
+def lack_distance(share: Column, usual: float) -> Column:
+    """Distance of a text's split into common and other words from the usual one; 0 if it has no fewer common words."""
+    split = lambda common: F.array(common, 1 - common)
+    return distance(split(F.least(share, F.lit(usual))), split(F.lit(usual)))
 
 
 def judge_documents(docs: DataFrame) -> DataFrame:
@@ -134,23 +148,29 @@ def judge_documents(docs: DataFrame) -> DataFrame:
     Returns ``doc_id``; ``n_words``, ``word_chars`` (characters in words), ``n_symbols``, ``n_dup_lines`` (lines equal
     to an earlier one, blank lines aside) and ``n_repeat_words`` (words in windows of 8 that occur twice or more);
     ``base_failed`` (fewer than 20 words, or more than 30 % of them repeated), ``class_distance``, ``word_distance``
-    (to the nearest language; null where the document is too short to judge) and ``kept``. A null text has no words. A
-    null or unknown ``lang`` only keeps a document out of the references. Repeated rows are judged alike.
+    and ``share_distance`` (to the nearest language; null where the document is too short to judge) and ``kept``. A null
+    text has no words. A null or unknown ``lang`` keeps a document out of the references; ``share_distance`` is also null
+    if ``lang`` is a language whose common words aren't known. Repeated rows are judged alike.
     """
     measured = docs.select("doc_id", "lang", counts(F.coalesce("text", F.lit(""))).alias("found")).select("doc_id", "lang", "found.*")
     measured = distributions(store(measured))
     known = references(measured)
     array = lambda values: F.array(*(F.lit(float(v)) for v in values))
     nearest = lambda name, side: F.least(*(distance(F.col(name), array(r[side])) for r in known * 2)) if known else F.lit(None).cast("double")
+    usual = min((common for *_, common in known), default=0.0)
+    comparable = (F.col("n_words") >= MIN_WORDS) & (F.col("lang").isNull() | F.col("lang").isin(list(COMMON_WORDS)))
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     judged = measured.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         failed.alias("base_failed"),
         F.when(F.col("n_words") >= MIN_WORDS, nearest("class_shares", 0)).alias("class_distance"),
         F.when(F.col("n_common") >= MIN_COMMON_WORDS, nearest("word_shares", 1)).alias("word_distance"),
+        F.when(comparable, lack_distance(F.col("n_common") / F.col("n_words"), usual)).alias("share_distance"),
     )
     near = (F.coalesce("class_distance", F.lit(0.0)) <= MAX_CLASS_DISTANCE) & (F.coalesce("word_distance", F.lit(0.0)) <= MAX_WORD_DISTANCE)
-    return judged.withColumn("kept", ~F.col("base_failed") & near)
+    share_limit = F.sqrt(MAX_SHARE_DISTANCE**2 + SHARE_CHANCE / F.greatest("n_words", F.lit(1)))
+    usual_share = F.coalesce("share_distance", F.lit(0.0)) <= share_limit
+    return judged.withColumn("kept", ~F.col("base_failed") & near & usual_share)
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

@@ -39,6 +39,18 @@ def test_junk_goes_and_prose_stays(spark):
     assert kept == set(range(len(clean)))
 
 
+def test_long_texts_without_common_words_go(spark):
+    """Both kinds of text are made up; the junk has the letters of words, but none that its language uses often."""
+    rng = random.Random(4)
+    clean = [" ".join(rng.choice(SENTENCES) for _ in range(150)) for _ in range(30)]
+    junk = [" ".join("".join(rng.choices("aehinorst", k=7)) for _ in range(150)) for _ in range(4)]
+    docs = documents(spark, clean + junk)
+    assert {r.doc_id for r in judge_documents(docs).where("kept").collect()} == set(range(len(clean)))
+    # Nothing is known of the common words of a language that isn't listed.
+    foreign = documents(spark, [(100 + i, t) for i, t in enumerate(junk)], lang="fi")
+    assert judge_documents(docs.union(foreign)).where("kept and doc_id >= 100").count() == len(junk)
+
+
 def test_no_known_language_and_empty_table(spark):
     unknown = judge_documents(documents(spark, [prose(random.Random(3), 60), None], lang=None)).collect()
     assert [r.kept for r in sorted(unknown, key=lambda r: r.doc_id)] == [True, False]
