@@ -7,6 +7,9 @@ Three steps, all sized by the text:
 2. Where one anchor has several different stretches, one row per distinct stretch is left to refine: its symbols are
    cut out of the texts and dealt out by anchor. Equal windows have equal anchors, so they meet in one shard.
 3. The caller's method decides, within a shard, which of the windows repeat.
+
+An anchor with more different stretches than a shard should hold, such as one in a passage that many texts quote, isn't
+sent to a shard. Its windows become rows of their own, dealt out by the hash of the whole window.
 """
 
 from __future__ import annotations
@@ -20,9 +23,9 @@ from pyspark.sql import functions as F
 
 from shelfwise.llm.anchors import anchor_runs
 from shelfwise.llm.common import document_key, store, text_blocks
-from shelfwise.llm.hashing import mix
+from shelfwise.llm.hashing import Spans, mix
 
-#: Distinct stretches to refine in one shard, about.
+#: Distinct stretches to refine in one shard, about, and the most that one anchor brings to it.
 SHARD_STRETCHES = 2000
 #: Bits of the map that tells texts with repeats from most texts without; 2 MB at any size of the input.
 MAP_BITS = 1 << 24
@@ -107,8 +110,8 @@ def marked(docs: DataFrame, bits: DataFrame) -> DataFrame:
 
 
 def stretches(docs: DataFrame, rows: DataFrame, symbols: Symbols, window: int) -> DataFrame:
-    """The symbols of each stretch to refine, as bytes."""
-    wanted = rows.where("refine").groupBy("key").agg(F.collect_list(F.struct("anchor", "first", "last")).alias("runs"))
+    """The symbols of each stretch in ``rows``, as bytes."""
+    wanted = rows.groupBy("key").agg(F.collect_list(F.struct("anchor", "first", "last")).alias("runs"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -132,6 +135,40 @@ def stretches(docs: DataFrame, rows: DataFrame, symbols: Symbols, window: int) -
     )
 
 
+def single_windows(docs: DataFrame, rows: DataFrame, symbols: Symbols, window: int, keep_first: bool) -> DataFrame:
+    """Those windows of the stretches in ``rows`` that repeat: ``key``, ``first`` and ``last``, which are equal."""
+    wanted = rows.groupBy("key").agg(F.collect_list(F.struct("first", "last")).alias("runs"))
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            key, doc_id, lists = batch["key"], batch["doc_id"].fill_null(NO_ID), batch["runs"]
+            for row, data, bounds in text_blocks(batch["text"]):
+                codes, marks = symbols(data, bounds)
+                part = lists.slice(row, len(bounds) - 1)
+                of = np.repeat(np.arange(len(part)), part.value_lengths().to_numpy())
+                runs = part.flatten()
+                first, last = (runs.field(c).to_numpy().astype(np.int64) for c in ("first", "last"))
+                sizes = last - first + 1
+                start = np.repeat(first - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+                of = np.repeat(of, sizes)
+                at = pa.array(of + row)
+                begin = marks[of] + start
+                hashes = mix(Spans(codes).hash(begin, begin + window)).view(np.int64)
+                yield pa.RecordBatch.from_arrays(
+                    [key.take(at), doc_id.take(at), pa.array(start, pa.int32()), pa.array(hashes)], ["key", "doc_id", "first", "hash"]
+                )
+
+    found = docs.join(wanted, "key").select("key", "doc_id", "text", "runs").mapInArrow(split, "key long, doc_id long, first int, hash long")
+    # Rows alike in id and text give the same window twice, which is no repeat.
+    place = F.struct("doc_id", "key", "first")
+    alike = Window.partitionBy("hash")
+    if keep_first:
+        again = F.min(place).over(alike) != place
+    else:
+        again = F.min(place).over(alike) != F.max(place).over(alike)
+    return found.withColumn("again", again).where("again").select("key", "first", F.col("first").alias("last"))
+
+
 def repeated_windows(
     docs: DataFrame,
     symbols: Symbols,
@@ -146,7 +183,9 @@ def repeated_windows(
     returns for each a mask of its windows that repeat.
     """
     rows = sort_out(anchor_rows(docs, symbols, window, gram, keep_first), keep_first)
-    todo = rows.where("refine")
+    every = rows.where("refine")
+    crowded = store(every.groupBy("anchor").count().where(F.col("count") > SHARD_STRETCHES).select("anchor"))
+    todo = every.join(F.broadcast(crowded), "anchor", "left_anti")
     shards = max(1, todo.count() // SHARD_STRETCHES)
 
     def decide(table: pa.Table) -> pa.Table:
@@ -164,13 +203,17 @@ def repeated_windows(
         return pa.table({"key": pa.array(keys, pa.int64()), "first": join(firsts), "last": join(lasts)})
 
     bits = bit_map(todo)
-    cut = stretches(marked(docs, bits).where("maybe"), rows, symbols, window)
+    cut = stretches(marked(docs, bits).where("maybe"), todo, symbols, window)
     refined = (
         cut.withColumn("shard", F.pmod("anchor", F.lit(shards)))
         .groupBy("shard")
         .applyInArrow(decide, "key long, first int, last int")
     )
-    found = store(rows.where("whole").select("key", "first", "last").union(refined))
+    found = rows.where("whole").select("key", "first", "last").union(refined)
+    if not crowded.isEmpty():
+        split = every.join(F.broadcast(crowded), "anchor", "left_semi")
+        found = found.union(single_windows(marked(docs, bit_map(split)).where("maybe"), split, symbols, window, keep_first))
+    found = store(found)
     # Rows alike in id and text bring the same runs several times.
     return found.groupBy("key").agg(F.collect_set(F.struct("first", "last")).alias("runs")), bit_map(found)
 

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import random
 from collections import Counter, defaultdict
 
 import pytest
 
+from shelfwise.llm import repeats
 from shelfwise.llm.substring_dedup import remove_repeated_passages
-from shelfwise.llm.suffix_dedup import remove_repeated_bytes
-from tests.llm.texts import documents, odd_corpus
+from shelfwise.llm.suffix_dedup import byte_symbols, remove_repeated_bytes, repeated_by_buckets
+from tests.llm.texts import documents, odd_corpus, prose
 
 
 def bytes_left(texts, window):
@@ -62,6 +64,25 @@ def test_passages_with_null_and_repeated_ids_lose_no_row(spark):
     assert Counter(r.doc_id for r in got) == Counter(i for i, _ in rows)
 
 
+def test_passage_in_many_texts_is_not_left_to_one_shard(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "SHARD_STRETCHES", 20)
+    rng = random.Random(5)
+    shared = prose(rng, 40)
+    rows = [(i, f"{prose(rng, 20)} {shared} {prose(rng, 20)}") for i in range(300)]
+    docs = documents(spark, rows + rows[:1])
+
+    def refine(stretches):
+        assert len(stretches) < 150
+        return repeated_by_buckets(stretches, 60)
+
+    runs, _ = repeats.repeated_windows(repeats.keyed(docs), byte_symbols, 60, 30, refine, keep_first=False)
+    assert runs.count() == 300
+    got = remove_repeated_bytes(docs, 60).collect()
+    want = [(i, *r) for (i, _), r in zip(rows + rows[:1], bytes_left([t.encode() for _, t in rows + rows[:1]], 60))]
+    assert Counter((r.doc_id, bytes(r.kept), r.n_bytes, r.n_removed, r.n_spans) for r in got) == Counter(want)
+    assert Counter(map(tuple, remove_repeated_passages(docs, 9).collect())) == words_left(rows + rows[:1], 9)
+
+
 def test_empty_table(spark):
     none = documents(spark, [])
     assert remove_repeated_bytes(none).count() == 0
