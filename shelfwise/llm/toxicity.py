@@ -34,6 +34,8 @@ STEMS = (4, 5, 6, 7, 8)
 TELLING = 30.0
 #: Examples in a block of the index.
 BLOCK = 64
+#: Characters that are hashed at once.
+STRETCH = 1 << 17
 #: The term that stands for all words outside the vocabulary.
 OTHER = 0
 
@@ -55,13 +57,19 @@ def text_terms(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     before = np.append(False, letter[:-1])
     starts = np.flatnonzero(letter & (first | ~before))
     ends = np.flatnonzero(before & (first | ~letter))
-    spans = Spans(mix(points.astype(np.uint64) + np.uint64(1)))
     text = np.searchsorted(bounds, starts, "right") - 1
-    keys, owners = [mix(spans.hash(starts, ends) + np.uint64(1))], [text]
-    for size in STEMS:
-        longer = np.flatnonzero(ends - starts > size)
-        keys.append(mix(spans.hash(starts[longer], starts[longer] + size)))
-        owners.append(text[longer])
+    keys, owners = [np.zeros(0, np.uint64)], [text[:0]]
+    parts = np.flatnonzero(np.diff(starts // STRETCH, prepend=-1))
+    for first_word, next_word in zip(parts, np.append(parts[1:], len(starts))):
+        begin, end = starts[first_word:next_word], ends[first_word:next_word]
+        spans = Spans(mix(points[begin[0] : end[-1]].astype(np.uint64) + np.uint64(1)))
+        begin, end, own = begin - begin[0], end - begin[0], text[first_word:next_word]
+        keys.append(mix(spans.hash(begin, end) + np.uint64(1)))
+        owners.append(own)
+        for size in STEMS:
+            longer = end - begin > size
+            keys.append(mix(spans.hash(begin[longer], begin[longer] + size)))
+            owners.append(own[longer])
     return np.concatenate(owners), np.concatenate(keys), np.bincount(text, minlength=len(texts))
 
 
@@ -185,16 +193,19 @@ class ExampleIndex:
 
 
 def chosen_examples(labelled: DataFrame) -> DataFrame:
-    """At most ``EXAMPLES`` texts of each label, with ``example`` (hash), ``doc_id``, ``text``, ``toxic`` and ``weight``."""
+    """About ``EXAMPLES`` texts of each label, with ``place`` (hash), ``doc_id``, ``text``, ``toxic`` and ``weight``.
+
+    Rows that are alike in id and text go together.
+    """
     rows = labelled.where(F.col("toxic").isin(0, 1)).select(
-        F.xxhash64("doc_id", "text").alias("example"), F.coalesce(F.col("doc_id").cast("long"), F.lit(-1)).alias("doc_id"), "text", F.col("toxic").cast("int").alias("toxic")
+        F.xxhash64("doc_id", "text").alias("place"), F.coalesce(F.col("doc_id").cast("long"), F.lit(-1)).alias("doc_id"), "text", F.col("toxic").cast("int").alias("toxic")
     )
     numbers = {r["toxic"]: r["n"] for r in rows.groupBy("toxic").agg(F.count(F.lit(1)).alias("n")).collect()}
     parts = []
     for label, n in sorted(numbers.items()):
         own = rows.where(F.col("toxic") == label)
-        last = own.select("example").orderBy("example").limit(EXAMPLES).agg(F.max("example")).first()[0]
-        parts.append(own.where(F.col("example") <= last).dropDuplicates(["example"]).withColumn("weight", F.lit(max(1.0, n / EXAMPLES))))
+        last = own.select("place").orderBy("place").limit(EXAMPLES).agg(F.max("place")).first()[0]
+        parts.append(own.where(F.col("place") <= last).withColumn("weight", F.lit(max(1.0, n / EXAMPLES))))
     return parts[0] if len(parts) == 1 else parts[0].union(parts[1]) if parts else rows.withColumn("weight", F.lit(1.0))
 
 
@@ -230,7 +241,9 @@ def index_examples(labelled: DataFrame) -> ExampleIndex | None:
                     ["example", "doc_id", "toxic", "weight", "term", "count"],
                 )
 
-    found = store(chosen_examples(labelled).mapInArrow(terms, "example long, doc_id long, toxic int, weight double, term long, count long"))
+    # Numbers of examples differ from run to run, but are fixed once stored.
+    examples = chosen_examples(labelled).withColumn("example", F.monotonically_increasing_id())
+    found = store(examples.mapInArrow(terms, "example long, doc_id long, toxic int, weight double, term long, count long"))
     texts = found.where(F.col("term") == OTHER).toPandas()
     if texts.empty:
         return None
