@@ -235,9 +235,9 @@ def index_examples(labelled: DataFrame) -> ExampleIndex | None:
                 new = np.flatnonzero(np.append(True, (text[1:] != text[:-1]) | (keys[1:] != keys[:-1])))
                 text, keys, counts = text[new], keys[new], np.diff(np.append(new, len(keys)))
                 counts = np.where(keys == OTHER, words[text], counts)
-                part = batch.slice(row, size).take(pa.array(text))
+                part, at = batch.slice(row, size), pa.array(text)
                 yield pa.RecordBatch.from_arrays(
-                    [*(part[c] for c in ("example", "doc_id", "toxic", "weight")), pa.array(keys.view(np.int64)), pa.array(counts, pa.int64())],
+                    [*(part[c].take(at) for c in ("example", "doc_id", "toxic", "weight")), pa.array(keys.view(np.int64)), pa.array(counts, pa.int64())],
                     ["example", "doc_id", "toxic", "weight", "term", "count"],
                 )
 
