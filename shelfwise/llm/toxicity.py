@@ -192,21 +192,19 @@ class ExampleIndex:
         self.vote = lru_cache(maxsize=1 << 15)(self.count_votes)
 
 
-def chosen_examples(labelled: DataFrame) -> DataFrame:
-    """About ``EXAMPLES`` texts of each label, with ``place`` (hash), ``doc_id``, ``text``, ``toxic`` and ``weight``.
+def chosen_examples(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The texts of at most ``EXAMPLES`` documents of each label: ``doc_id``, ``text``, ``toxic`` and ``weight``.
 
-    Rows that are alike in id and text go together.
+    An id with several labels counts as toxic if one says so. Only ids and labels are shuffled; texts are read for the chosen ids.
     """
-    rows = labelled.where(F.col("toxic").isin(0, 1)).select(
-        F.xxhash64("doc_id", "text").alias("place"), F.coalesce(F.col("doc_id").cast("long"), F.lit(-1)).alias("doc_id"), "text", F.col("toxic").cast("int").alias("toxic")
-    )
-    numbers = {r["toxic"]: r["n"] for r in rows.groupBy("toxic").agg(F.count(F.lit(1)).alias("n")).collect()}
-    parts = []
-    for label, n in sorted(numbers.items()):
-        own = rows.where(F.col("toxic") == label)
-        last = own.select("place").orderBy("place").limit(EXAMPLES).agg(F.max("place")).first()[0]
-        parts.append(own.where(F.col("place") <= last).withColumn("weight", F.lit(max(1.0, n / EXAMPLES))))
-    return parts[0] if len(parts) == 1 else parts[0].union(parts[1]) if parts else rows.withColumn("weight", F.lit(1.0))
+    known = labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
+    known = store(known.join(docs.select("doc_id"), "doc_id", "left_semi"))
+    numbers = {r["toxic"]: r["n"] for r in known.groupBy("toxic").agg(F.count(F.lit(1)).alias("n")).collect()}
+    chosen = known.withColumn("weight", F.lit(1.0)).limit(0)
+    for label, n in numbers.items():
+        own = known.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(EXAMPLES)
+        chosen = chosen.union(own.withColumn("weight", F.lit(max(1.0, n / EXAMPLES))))
+    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
 
 
 def _surprise(toxic: Column, clean: Column, n_toxic: float, n_clean: float) -> Column:
@@ -218,8 +216,8 @@ def _surprise(toxic: Column, clean: Column, n_toxic: float, n_clean: float) -> C
     return 2 * (cells - f(held) - f(F.lit(n) - held) - total(n_toxic) - total(n_clean) + total(n))
 
 
-def index_examples(labelled: DataFrame) -> ExampleIndex | None:
-    """Learn vocabulary, index and curve from ``labelled`` (``doc_id``, ``text``, ``toxic``); None if no row has a label.
+def index_examples(docs: DataFrame, labels: DataFrame) -> ExampleIndex | None:
+    """Learn vocabulary, index and curve from the ``docs`` (``doc_id``, ``text``) that ``labels`` knows; None if it knows none.
 
     What reaches the driver is bounded by ``EXAMPLES``: for each, its label, its number of words and its telling terms.
     """
@@ -241,9 +239,10 @@ def index_examples(labelled: DataFrame) -> ExampleIndex | None:
                     ["example", "doc_id", "toxic", "weight", "term", "count"],
                 )
 
+    id_type = docs.schema["doc_id"].dataType.simpleString()
     # Numbers of examples differ from run to run, but are fixed once stored.
-    examples = chosen_examples(labelled).withColumn("example", F.monotonically_increasing_id())
-    found = store(examples.mapInArrow(terms, "example long, doc_id long, toxic int, weight double, term long, count long"))
+    examples = chosen_examples(docs, labels).withColumn("example", F.monotonically_increasing_id())
+    found = store(examples.mapInArrow(terms, f"example long, doc_id {id_type}, toxic int, weight double, term long, count long"))
     texts = found.where(F.col("term") == OTHER).toPandas()
     if texts.empty:
         return None
@@ -265,39 +264,38 @@ def index_examples(labelled: DataFrame) -> ExampleIndex | None:
     return index
 
 
-def score_toxicity(docs: DataFrame, labelled: DataFrame) -> DataFrame:
+def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``docs`` with ``score`` (0 to 1), ``predicted`` (1 from 0.5 on, else 0) and ``evidence``, which replace columns of these names.
 
-    Learns from ``labelled``: ``doc_id``, ``text`` and ``toxic`` (0 or 1; other rows are ignored). ``evidence`` holds the three
-    nearest examples: ``doc_id``, ``cosine`` and the share of toxic texts among those of that vector. Null and empty texts are
+    Learns from the texts whose ``doc_id`` is in ``labels``, which has it and ``toxic`` (0 or 1; other rows are ignored). Scores
+    depend on the text alone. ``evidence`` holds the three nearest examples: ``doc_id``, ``cosine`` and the share of toxic texts among those of that vector. Null and empty texts are
     scored like texts without any telling word. With no example at all, every score is 0 and there is no evidence.
     """
     kept = [c for c in docs.columns if c not in ("score", "predicted", "evidence")]
-    none = F.array().cast("array<struct<doc_id:bigint,cosine:double,toxic:double>>")
-    index = index_examples(labelled)
+    none = F.array().cast(f"array<struct<doc_id:{docs.schema['doc_id'].dataType.simpleString()},cosine:double,toxic:double>>")
+    index = index_examples(docs, labels)
     if index is None:
         return docs.select(*kept, F.lit(0.0).alias("score"), F.lit(0).alias("predicted"), none.alias("evidence"))
     shared = docs.sparkSession.sparkContext.broadcast(index)
-    evidence_type = pa.list_(pa.struct([("doc_id", pa.int64()), ("cosine", pa.float64()), ("toxic", pa.float64())]))
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = []
             for _, data, bounds in text_blocks(batch["text"]):
                 found += shared.value.score([data[b:e].tobytes().decode("utf-8", "replace") for b, e in zip(bounds[:-1], bounds[1:])])
+            types = [("doc_id", batch["doc_id"].type), ("cosine", pa.float64()), ("toxic", pa.float64())]
             evidence = [[dict(zip(("doc_id", "cosine", "toxic"), e)) for e in own] for _, own in found]
             scores = [s for s, _ in found]
-            columns = [pa.array(scores, pa.float64()), pa.array([int(s >= 0.5) for s in scores], pa.int32()), pa.array(evidence, evidence_type)]
+            columns = [pa.array(scores, pa.float64()), pa.array([int(s >= 0.5) for s in scores], pa.int32()), pa.array(evidence, pa.list_(pa.struct(types)))]
             yield pa.RecordBatch.from_arrays([*(batch[c] for c in kept), *columns], [*kept, "score", "predicted", "evidence"])
 
     schema = docs.select(*kept, F.lit(0.0).alias("score"), F.lit(0).alias("predicted"), none.alias("evidence")).schema
-    return docs.select(*dict.fromkeys([*kept, "text"])).mapInArrow(judge, schema)
+    return docs.select(*dict.fromkeys([*kept, "doc_id", "text"])).mapInArrow(judge, schema)
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document of ``folder``, learned from the labelled ones in four fifths of them."""
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")), F.lit(0)) % 5 == 0
     docs = read_documents(spark, folder).select("doc_id", "text", held_out.alias("held_out"))
-    labels = spark.read.parquet(f"{folder}/labels.parquet").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    scored = score_toxicity(docs, docs.where(~held_out).join(labels, "doc_id").select("doc_id", "text", "toxic"))
-    return scored.select("doc_id", "held_out", "score", "predicted", "evidence")
+    labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "toxic").where(~held_out)
+    return score_toxicity(docs, labels).select("doc_id", "held_out", "score", "predicted", "evidence")

@@ -44,7 +44,7 @@ def test_held_out_texts(spark):
 
 def test_nearest_examples_are_exact(spark):
     """The blocks that are read hold the best cosines of all examples."""
-    index = index_examples(table(spark, labelled(random.Random(6), 700)))
+    index = index_examples(*[table(spark, labelled(random.Random(6), 700))] * 2)
     dense = np.zeros((len(index.own), len(index.keys)))
     for row, (columns, weights) in zip(dense, index.own):
         row[list(columns)] = weights
@@ -65,13 +65,14 @@ def test_terms_are_words_and_stems():
 
 
 def test_odd_texts_and_nothing_to_learn_from(spark):
-    docs = documents(spark, odd_corpus())
-    examples = table(spark, [*labelled(random.Random(7), 200), (1, None, 1, None), (None, "", 0, None), (2, "x", None, None), (2, "x", 7, None)])
-    got = score_toxicity(docs, examples).collect()
-    assert len(got) == docs.count()
+    examples = table(spark, [(1000 + i, *rest) for i, *rest in labelled(random.Random(7), 200)])
+    odd = documents(spark, odd_corpus()).selectExpr("doc_id", "text", "0 AS toxic", "source AS score")
+    docs = odd.union(examples)
+    labels = examples.union(table(spark, [(1000, None, 1, None), (None, "", 0, None), (2, "", None, None), (2, "", 7, None), (9999, "", 1, None)]))
+    got = score_toxicity(docs, labels).where("doc_id < 1000 OR doc_id IS NULL").collect()
+    assert len(got) == odd.count()
     assert len({r.score for r in got if not r.text}) == 1 and all(r.predicted == 0 for r in got)
-    unlabelled = score_toxicity(docs, examples.where(F.lit(False))).select("score", "predicted").distinct().collect()
+    unlabelled = score_toxicity(docs, labels.where(F.lit(False))).select("score", "predicted").distinct().collect()
     assert [tuple(r) for r in unlabelled] == [(0.0, 0)]
-    one_label = score_toxicity(docs, examples.where("toxic = 0")).agg(F.max("score")).first()[0]
-    assert one_label < 0.5
-    assert score_toxicity(documents(spark, []), examples).count() == 0
+    assert score_toxicity(docs, labels.where("toxic = 0")).agg(F.max("score")).first()[0] < 0.5
+    assert score_toxicity(odd.limit(0), labels).count() == 0
