@@ -25,7 +25,7 @@ from shelfwise.llm.hashing import Spans, mix
 
 #: Labelled texts of each label that are used as examples at most: those with the least hashes. Others of the label are
 #: stood for by a greater weight of these.
-EXAMPLES = 8_000
+EXAMPLES = 2_000
 #: Examples that vote on a text.
 VOTERS = 20
 #: Letters of the stems that words are cut to, besides whole words.
@@ -90,7 +90,9 @@ class ExampleIndex:
         for i, (b, e) in enumerate(zip(cuts[:-1], cuts[1:])):
             own = column[order[b:e]]
             groups.setdefault(self.vector(own, count[order[b:e]]), []).append(i)
-        vectors = sorted(groups, key=lambda v: (v[1][0], v))  # alike in the share of other words: blocks with tight bounds
+        # Blocks hold examples with the same weightiest term and about the same share of other words, so bounds are tight.
+        weightiest = lambda v: max(zip(v[1][1:], v[0][1:]), default=(0.0, 0))[1]
+        vectors = sorted(groups, key=lambda v: (weightiest(v), v[1][0], v))
         members = [groups[v] for v in vectors]
         self.own = vectors
         self.ids = np.array([ids[m].min() for m in members])
@@ -128,11 +130,14 @@ class ExampleIndex:
         """The ``VOTERS`` examples of greatest cosine, and these. Ties go to earlier examples."""
         bounds = weights @ self.most[columns]
         order = np.argsort(-bounds, kind="stable")
-        places, cosines = self.products(columns, weights, order[:1])
-        if len(order) > 1:
-            least = np.partition(cosines, -VOTERS)[-VOTERS] if len(cosines) >= VOTERS else 0.0
-            more, others = self.products(columns, weights, order[1:][bounds[order[1:]] >= least - 1e-9])
-            places, cosines = np.append(places, more), np.append(cosines, others)
+        places, cosines, least, read, step = np.zeros(0, np.int64), np.zeros(0), 0.0, 0, 2
+        while read < len(order) and bounds[order[read]] >= least - 1e-9:
+            found, more = self.products(columns, weights, order[read : read + step])
+            near = more >= least - 1e-9
+            places, cosines = np.append(places, found[near]), np.append(cosines, more[near])
+            if len(cosines) >= VOTERS:
+                least = np.partition(cosines, -VOTERS)[-VOTERS]
+            read, step = read + step, 2 * step
         best = np.lexsort((places, -cosines))[:VOTERS]
         return places[best], np.minimum(cosines[best], 1.0)
 
