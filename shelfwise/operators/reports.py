@@ -319,3 +319,19 @@ def price_band_summary(sales: DataFrame, products: DataFrame, stores: DataFrame)
 def line_revenue(enriched: DataFrame) -> DataFrame:
     """Enriched rows with the revenue of each line (quantity times price at its nearest cent)."""
     return enriched.withColumn("line_revenue", cents_to_amount(line_cents("quantity", "price")))
+
+
+def like_for_like_revenue(sales: DataFrame, products: DataFrame, stores: DataFrame, days: int = 28, back: int = 364) -> DataFrame:
+    """For each day a store sold: its revenue of the ``days`` up to then, the same ``back`` days earlier, and their ratio.
+
+    The frames count calendar days, so days without sales are part of them. Windows run over one row per store and day.
+    """
+    dated = sales.withColumn("sale_date", sale_date()).where(F.col("sale_date").isNotNull())
+    in_time = Window.partitionBy("store_id").orderBy(F.unix_date("sale_date"))
+    revenue = lambda last: cents_to_amount(F.sum("revenue_cents").over(in_time.rangeBetween(last - days + 1, last)))
+    recent, year_ago = F.col("revenue_28d"), F.col("revenue_28d_year_ago")
+    return (
+        star_totals(dated, products, stores, ["store_id", "sale_date"])
+        .select("store_id", "sale_date", revenue(0).alias("revenue_28d"), revenue(-back).alias("revenue_28d_year_ago"))
+        .withColumn("ratio", F.when(year_ago > 0, recent / year_ago))
+    )

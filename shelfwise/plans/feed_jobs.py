@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from shelfwise.operators import feed as feed_ops
+from shelfwise.operators.frequent import frequent_values
+from shelfwise.operators.price_watch import last_known_prices
 from shelfwise.plans.workspace import run_folder
 from shelfwise.sources.readers import load_retail_tables, read_table, table_path
-from shelfwise.sources.schemas import FEED_SCHEMA, SALES_SCHEMA
+from shelfwise.sources.schemas import FEED_SCHEMA, FEED_TEXT_FIELDS, SALES_SCHEMA
 from shelfwise.sources.writers import write_table
 
 
@@ -88,3 +90,14 @@ def late_sales_by_store(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_sales_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same share per store and landing week, to see whether a store's files land later and later."""
     return feed_ops.late_share(feed_ops.typed_feed(read_feed(spark, data_dir)), by_week=True)
+
+
+def feed_last_known_price(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each kept feed line beside the last earlier price of its product, to notice wrong prices on arrival."""
+    landed = feed_ops.kept_rows(feed_ops.typed_feed(read_feed(spark, data_dir)))
+    return last_known_prices(landed, load_retail_tables(spark, data_dir).sales)
+
+
+def frequent_feed_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Texts on more than 1% of the feed lines, per field: stray headers, default values and hot keys."""
+    return frequent_values(read_feed(spark, data_dir), list(FEED_TEXT_FIELDS))

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from shelfwise.functions.bands import invalid_price_reason, price_band
 from shelfwise.functions.dates import parse_date
 from shelfwise.functions.dates import standardize_dates as standardize_date_columns
-from shelfwise.operators import approx, date_checks, enrich, masters, quality, reports, sales_stats
+from shelfwise.operators import approx, assortment, date_checks, enrich, masters, price_watch, quality, reports, sales_stats
+from shelfwise.plans.workspace import run_folder
 from shelfwise.sources.readers import load_retail_tables, table_path
 from shelfwise.sources.schemas import PRODUCTS_SCHEMA, SALES_SCHEMA, STORES_SCHEMA
 
@@ -255,6 +256,28 @@ def approx_duplicate_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx.approx_key_check(_tables(spark, data_dir).sales, "transaction_id")
 
 
+def price_cut_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units sold in each product's price cuts and in as many days before."""
+    return price_watch.price_cut_effect(_tables(spark, data_dir).sales)
+
+
+def store_like_for_like_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each store's revenue of the last 28 days against the same days a year earlier, for every day it sold."""
+    t = _tables(spark, data_dir)
+    return reports.like_for_like_revenue(t.sales, t.products, t.stores)
+
+
+def store_assortment_overlap(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Products that two stores of one town both sell, estimated from one stored summary per store.
+
+    The summaries stay in ``product_sketches`` under ``output_dir``; later comparisons read only them.
+    """
+    t = _tables(spark, data_dir)
+    path = f"{output_dir or run_folder(spark, 'store_assortment_overlap')}/product_sketches"
+    assortment.product_sketches(t.sales).write.mode("overwrite").parquet(path)
+    return assortment.assortment_overlap(spark.read.parquet(path), t.stores)
+
+
 def _with_row_key(df: DataFrame, name: str) -> DataFrame:
     """Add a column identifying each scanned row by its file and position."""
     return df.withColumn(name, F.struct(F.col("_metadata.file_path"), F.col("_metadata.row_index")))

@@ -221,7 +221,7 @@ WITH m AS (
   WHERE product_id IS NOT NULL AND price IS NOT NULL AND NOT isnan(price) GROUP BY product_id
 )
 SELECT s.transaction_id, s.product_id, s.price, m.median_price
-FROM transactions s JOIN m ON s.product_id = m.product_id WHERE s.price > 3 * m.median_price"""
+FROM transactions s JOIN m ON s.product_id = m.product_id WHERE s.price > 3 * m.median_price AND NOT isnan(s.price)"""
 
 STORE_SHARE_OF_SALES_SQL = """
 SELECT store_id, CAST(count(*) AS BIGINT) AS sale_rows,
@@ -523,3 +523,70 @@ SELECT coalesce(b.year, a.year) AS year, coalesce(b.month, a.month) AS month, co
 FROM before b FULL JOIN after a
   ON b.year IS NOT DISTINCT FROM a.year AND b.month IS NOT DISTINCT FROM a.month AND b.category IS NOT DISTINCT FROM a.category
 WHERE b.total IS DISTINCT FROM a.total"""
+
+_DATED_PRICES = f"""priced AS (
+  SELECT product_id, {_parsed('transaction_date')} AS day, quantity, price FROM transactions
+  WHERE product_id IS NOT NULL AND {_parsed('transaction_date')} IS NOT NULL AND price > 0 AND NOT isnan(price)
+)"""
+
+FEED_LAST_KNOWN_PRICE_SQL = f"""WITH {_TYPED_FEED}, {_DATED_PRICES},
+daily AS (SELECT product_id, day, max(price) AS price FROM priced GROUP BY product_id, day)
+SELECT k.batch_id, k.line_no, k.product_id, k.d AS sale_date, k.p AS price, h.day AS last_sale_date, h.price AS last_price
+FROM kept k ASOF LEFT JOIN daily h ON k.product_id = h.product_id AND k.d > h.day"""
+
+PRICE_CUT_EFFECT_SQL = f"""WITH {_DATED_PRICES},
+usual AS (SELECT product_id, median(CAST(price AS DOUBLE)) AS usual_price FROM priced GROUP BY product_id),
+days AS (
+  SELECT product_id, day, usual_price, max(CAST(price AS DOUBLE)) < usual_price AS cut,
+         row_number() OVER (PARTITION BY product_id ORDER BY day) AS nth
+  FROM priced JOIN usual USING (product_id) GROUP BY product_id, day, usual_price
+),
+cuts AS (
+  SELECT product_id, usual_price, min(day) AS first_day, max(day) AS last_day
+  FROM (SELECT *, nth - row_number() OVER (PARTITION BY product_id ORDER BY day) AS run FROM days WHERE cut)
+  GROUP BY product_id, usual_price, run
+)
+SELECT c.product_id, c.first_day, c.last_day, c.usual_price,
+       CAST(coalesce(sum(p.quantity) FILTER (p.day >= c.first_day), 0) AS BIGINT) AS cut_units,
+       CAST(coalesce(sum(p.quantity) FILTER (p.day < c.first_day), 0) AS BIGINT) AS units_before
+FROM cuts c JOIN priced p ON p.product_id = c.product_id AND p.day <= c.last_day
+  AND p.day >= c.first_day - CAST(c.last_day - c.first_day + 1 AS INTEGER)
+GROUP BY ALL"""
+
+STORE_LIKE_FOR_LIKE_REVENUE_SQL = f"""WITH {ENRICHED_CTE},
+daily AS (SELECT store_id, transaction_date AS day, sum(line_cents) AS cents FROM enriched WHERE transaction_date IS NOT NULL GROUP BY ALL),
+sums AS (
+  SELECT d.store_id, d.day AS sale_date,
+         sum(o.cents) FILTER (o.day > d.day - 28) / 100.0 AS revenue_28d,
+         sum(o.cents) FILTER (o.day <= d.day - 364) / 100.0 AS revenue_28d_year_ago
+  FROM daily d JOIN daily o ON o.store_id = d.store_id AND o.day <= d.day AND o.day > d.day - 392
+  GROUP BY d.store_id, d.day
+)
+SELECT *, CASE WHEN revenue_28d_year_ago > 0 THEN revenue_28d / revenue_28d_year_ago END AS ratio FROM sums"""
+
+# Exact counts; the job's estimates are exact too below 1,000 products.
+STORE_ASSORTMENT_OVERLAP_SQL = """
+WITH sold AS (SELECT DISTINCT store_id, product_id FROM transactions WHERE store_id IS NOT NULL AND product_id IS NOT NULL),
+pairs AS (
+  SELECT DISTINCT a.store_id AS store_a, b.store_id AS store_b FROM stores a JOIN stores b ON a.location = b.location AND a.store_id < b.store_id
+  WHERE a.store_id IN (SELECT store_id FROM sold) AND b.store_id IN (SELECT store_id FROM sold)
+)
+SELECT store_a, store_b,
+       CAST((SELECT count(*) FROM sold x JOIN sold y USING (product_id) WHERE x.store_id = store_a AND y.store_id = store_b) AS BIGINT) AS common_products,
+       CAST((SELECT count(DISTINCT product_id) FROM sold WHERE store_id IN (store_a, store_b)) AS BIGINT) AS all_products
+FROM pairs"""
+
+USER_SESSIONS_SQL = """
+WITH marked AS (
+  SELECT *, coalesce(ts > lag(ts) OVER (PARTITION BY user_id ORDER BY ts) + INTERVAL 30 MINUTE, FALSE) AS starts
+  FROM events WHERE user_id IS NOT NULL AND ts IS NOT NULL
+),
+numbered AS (SELECT *, count_if(starts) OVER (PARTITION BY user_id ORDER BY ts) AS number FROM marked)
+SELECT user_id, min(ts) AS session_start, max(ts) AS session_end, CAST(count(*) AS BIGINT) AS event_count,
+       CAST(count(*) FILTER (event_type = 'purchase') AS BIGINT) AS purchase_count
+FROM numbered GROUP BY user_id, number"""
+
+PURCHASES_AFTER_CLICK_SQL = """
+SELECT c.user_id, c.event_id AS click_id, c.ts AS click_ts, p.event_id AS purchase_id, p.ts AS purchase_ts, p.value AS purchase_value
+FROM events c JOIN events p ON p.user_id = c.user_id AND p.ts >= c.ts AND p.ts <= c.ts + INTERVAL 60 MINUTE
+WHERE c.event_type = 'click' AND p.event_type = 'purchase'"""

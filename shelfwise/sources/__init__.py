@@ -1,6 +1,7 @@
 """Declared schemas, table readers and report writers."""
 
 from shelfwise.sources.schemas import (
+    EVENTS_SCHEMA,
     FEED_SCHEMA,
     FEED_TEXT_FIELDS,
     PRODUCTS_SCHEMA,
@@ -12,6 +13,7 @@ from shelfwise.sources.readers import RetailTables, load_retail_tables, read_csv
 from shelfwise.sources.writers import REPORT_FORMATS, write_report, write_table
 
 __all__ = [
+    "EVENTS_SCHEMA",
     "FEED_SCHEMA",
     "FEED_TEXT_FIELDS",
     "PRODUCTS_SCHEMA",

@@ -1,4 +1,4 @@
-"""Declared types of the retail tables.
+"""Declared types of the retail tables and of user events.
 
 All fields are nullable and no key is enforced: the quality operators report
 what the data breaks instead.
@@ -50,6 +50,17 @@ FEED_SCHEMA = T.StructType(
     + [T.StructField(name, T.StringType()) for name in FEED_TEXT_FIELDS]
 )
 
+EVENTS_SCHEMA = T.StructType(
+    [
+        T.StructField("event_id", T.LongType()),
+        T.StructField("ts", T.TimestampNTZType()),
+        T.StructField("user_id", T.LongType()),
+        T.StructField("event_type", T.StringType()),
+        T.StructField("value", T.DoubleType()),
+        T.StructField("props", T.StringType()),
+    ]
+)
+
 
 def enforce_types(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Select the schema's columns by name, converted to its types.

@@ -8,7 +8,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("products", "stores", "transactions", "transaction_feed")
+TABLES = ("products", "stores", "transactions", "transaction_feed", "events")
 
 # DuckDB result types and the Spark types they stand for.
 SPARK_TYPE = {
@@ -19,6 +19,7 @@ SPARK_TYPE = {
     "DOUBLE": "double",
     "DATE": "date",
     "BOOLEAN": "boolean",
+    "TIMESTAMP": "timestamp_ntz",
     "TIMESTAMP WITH TIME ZONE": "timestamp",
     "VARCHAR[]": "array<string>",
 }

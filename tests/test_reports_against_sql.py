@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from shelfwise.plans import export_jobs, feed_jobs
+from shelfwise.plans import event_jobs, export_jobs, feed_jobs
 from shelfwise.plans import retail_reports as jobs
 from shelfwise.plans import retail_sql as sql
 from tests.frames import assert_matches_sql
@@ -64,6 +64,12 @@ CASES = [
     (feed_jobs.late_sales_by_week, sql.LATE_SALES_BY_WEEK_SQL),
     (jobs.clean_product_master, sql.CLEAN_PRODUCT_MASTER_SQL),
     (export_jobs.monthly_report_restatement, sql.MONTHLY_REPORT_RESTATEMENT_SQL),
+    (feed_jobs.feed_last_known_price, sql.FEED_LAST_KNOWN_PRICE_SQL),
+    (jobs.price_cut_effect, sql.PRICE_CUT_EFFECT_SQL),
+    (jobs.store_like_for_like_revenue, sql.STORE_LIKE_FOR_LIKE_REVENUE_SQL),
+    (jobs.store_assortment_overlap, sql.STORE_ASSORTMENT_OVERLAP_SQL),
+    (event_jobs.user_sessions, sql.USER_SESSIONS_SQL),
+    (event_jobs.purchases_after_click, sql.PURCHASES_AFTER_CLICK_SQL),
 ]
 
 
