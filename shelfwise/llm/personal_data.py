@@ -9,6 +9,7 @@ resulting probabilities train a classifier on the candidates' features, which ma
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import numpy as np
@@ -93,14 +94,32 @@ def features(kind: str, own: str) -> int:
     return ((KINDS.index(kind) * 4 + min(3, len(own) // 16)) * 5 + digits) * 4 + min(3, len(set(own)) // 6)
 
 
-def candidate_spans(text: str, taken: list[tuple[int, int, int]]) -> list[tuple[int, int, int, int, int]]:
-    """Kind, start, end, votes and features of candidates that overlap no certain span, nor each other."""
-    taken, found = sorted((s, e) for _, s, e in taken), []
+def joined_spans(spans: list[tuple[int, int]]) -> tuple[list[int], list[int]]:
+    """Starts and ends of the stretches that the spans cover together, in order."""
+    starts, ends = [], []
+    for start, end in sorted(spans):
+        if ends and start <= ends[-1]:
+            ends[-1] = max(ends[-1], end)
+        else:
+            starts.append(start)
+            ends.append(end)
+    return starts, ends
+
+
+def candidate_spans(text: str, certain: list[tuple[int, int, int]]) -> list[tuple[int, int, int, int, int]]:
+    """Kind, start, end, votes and features of candidates that overlap no certain span, nor each other.
+
+    Of two that overlap, the one of the kind listed first in ``CANDIDATES`` stays.
+    """
+    taken, found = [(s, e) for _, s, e in certain], []
     for kind, pattern in CANDIDATES.items():
+        starts, ends = joined_spans(taken)
         for match in pattern.finditer(text):
             start, end = match.span()
-            if not any(s < end and start < e for s, e in taken) and not any(s < end and start < e for _, s, e, *_ in found[-8:]):
+            before = bisect_left(starts, end)  # stretches that start before the candidate ends
+            if not before or ends[before - 1] <= start:
                 found.append((KINDS.index(kind), start, end, votes(kind, text, start, end), features(kind, match[0])))
+                taken.append((start, end))
     return found
 
 
@@ -182,29 +201,32 @@ def written(spans: str) -> F.Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", names[s["kind"]], s["start"], s["end"])), ",")
 
 
+def without_spans(text: str, spans: list[dict[str, int]]) -> str:
+    """``text`` with each span replaced by its kind in angle brackets; what several cover goes with the first."""
+    parts, done = [], 0
+    for span in sorted(spans, key=lambda s: (s["start"], s["end"], s["kind"])):
+        if span["start"] >= done:
+            parts += [text[done : span["start"]], f"<{KINDS[span['kind']]}>"]
+        done = max(done, span["end"])
+    return "".join([*parts, text[done:]])
+
+
 def redact(docs: DataFrame) -> DataFrame:
     """``docs`` with every span of personal data in ``text`` replaced by its kind in angle brackets.
 
-    A character in several spans goes with the first. The other columns stay, ``n_chars`` included if there is one; it is
-    brought up to date.
+    A character in several spans goes with the first. All other columns stay as they are, whatever their names; only ``n_chars``, if
+    there is one, is brought up to date.
     """
-    found = find_personal_data(docs)
-    names = F.array(*map(F.lit, KINDS))
-    by_place = F.array_sort(F.transform("spans", lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
-    start = F.struct(F.lit("").alias("text"), F.lit(0).alias("done"))
-    replaced = F.aggregate(
-        by_place,
-        start,
-        lambda acc, s: F.when(s["start"] < acc["done"], F.struct(acc["text"].alias("text"), F.greatest(acc["done"], s["end"]).alias("done"))).otherwise(
-            F.struct(
-                F.concat(acc["text"], F.substring(F.col("text"), acc["done"] + 1, s["start"] - acc["done"]), F.lit("<"), names[s["kind"]], F.lit(">")).alias("text"),
-                s["end"].alias("done"),
-            )
-        ),
-        lambda acc: F.concat(acc["text"], F.substring(F.col("text"), acc["done"] + 1, F.length("text"))),
-    )
-    text = F.when(F.size("spans") > 0, replaced).otherwise(F.col("text"))
-    out = found.select(*(text.alias("text") if c == "text" else c for c in docs.columns))
+    own = {c: c if c == "text" else f"own_{i}" for i, c in enumerate(docs.columns)}
+    found = find_personal_data(docs.select(*(F.col(f"`{c}`").alias(name) for c, name in own.items())))
+    kept = found.drop("certain")
+
+    def replace(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = [without_spans(t, s) if s else t for t, s in zip(batch["text"].to_pylist(), batch["spans"].to_pylist())]
+            yield batch.set_column(batch.schema.get_field_index("text"), "text", pa.array(texts, pa.string()))
+
+    out = kept.mapInArrow(replace, kept.schema).select(*(F.col(name).alias(c) for c, name in own.items()))
     return out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else out
 
 

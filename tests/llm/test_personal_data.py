@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 import re
+import time
 
-from shelfwise.llm.personal_data import KINDS, certain_spans, find_personal_data, luhn, redact
+from shelfwise.llm.personal_data import KINDS, candidate_spans, certain_spans, document_personal_data, find_personal_data, luhn, redact
 from tests.llm.texts import documents, odd_corpus, prose
 
 # Personal data and credentials in these texts are invented for the test.
@@ -47,3 +49,45 @@ def test_odd_rows(spark):
     docs = documents(spark, rows)
     assert find_personal_data(docs).count() == redact(docs).count() == len(rows)
     assert find_personal_data(documents(spark, [])).count() == 0
+
+
+def test_candidates_never_overlap():
+    """A number with many secrets behind it, and random mixtures."""
+    rng = random.Random(3)
+    secrets = " ".join(hashlib.sha1(bytes([k])).hexdigest() for k in range(20))
+    parts = ["555-123-4567", "tel=", "123-45-6789", "a1b2c3d4e5f6a7b8c9", "/", "me@example.org", " ", "=", "4111111111111111"]
+    for text in [f"tel=555-123-4567 {secrets}", *("".join(rng.choices(parts, k=12)) for _ in range(500))]:
+        certain = certain_spans(text)
+        found = candidate_spans(text, certain)
+        spans = sorted((s, e) for _, s, e, *_ in found)
+        assert all(end <= start for (_, end), (start, _) in zip(spans, spans[1:])), text
+        assert not any(s < end and start < e for start, end in spans for _, s, e in certain), text
+    assert len(candidate_spans(f"call 555-123-4567 {secrets}", [])) == 21
+
+
+def test_long_texts_take_time_in_proportion():
+    line = "write to me@example.org or 10.0.0.1, tel=555-123-4567, token=9f86d081884c7d659a2feaa0c55ad015 "
+    begin = time.process_time()
+    text = line * 50_000
+    assert len(candidate_spans(text, certain_spans(text))) == 100_000
+    assert time.process_time() - begin < 60
+
+
+def test_redaction_keeps_columns_of_any_name(spark):
+    row = ("kept", 5, "me@example.org", [1], "x.y")
+    docs = spark.createDataFrame([row, (None, None, None, None, None)], "candidates string, spans int, text string, certain array<int>, `own_0` string")
+    got = redact(docs)
+    assert got.schema == docs.schema
+    assert [tuple(r) for r in got.orderBy("spans").collect()] == [(None,) * 5, ("kept", 5, "<email>", [1], "x.y")]
+
+
+def test_job_digests_plain_spans(spark, scratch_dir):
+    """Counts and digest of the certain spans, from the patterns as they stand."""
+    texts = ["me@example.org, 10.0.0.1 and 4111 1111 1111 1111", "call +1 (555) 010-0199", "é me@example.org a@b.co", None, "", "nothing"]
+    documents(spark, texts).write.parquet(f"{scratch_dir}/documents.parquet")
+    for row in document_personal_data(spark, scratch_dir).collect():
+        spans = list(plain_spans(texts[row.doc_id] or ""))
+        assert tuple(row)[1:5] == tuple(sum(k == kind for k, *_ in spans) for kind in range(4))
+        written = ",".join(f"{KINDS[k]}:{s}:{e}" for k, s, e in spans)
+        assert row.base_sha256 == hashlib.sha256(written.encode()).hexdigest()
+        assert row.spans == written
