@@ -18,14 +18,11 @@ from shelfwise.llm.common import read_documents, store
 
 SPACE = r"[\x20\x09-\x0D]"
 SYMBOLS = "#*$%&|<>"
-#: Frequent words of the languages that documents are compared with.
-COMMON_WORDS = {
-    "de": ["der", "die", "und", "in", "den", "von", "zu", "das", "mit", "sich", "des", "ist"],
-    "en": ["the", "of", "and", "to", "in", "a", "is", "that", "it", "for", "was", "on"],
-    "es": ["de", "la", "que", "el", "en", "y", "los", "del", "se", "las", "un", "por"],
-    "fr": ["de", "la", "le", "et", "les", "des", "en", "un", "du", "une", "que", "est"],
-}
-WORDS = sorted({w for words in COMMON_WORDS.values() for w in words})
+#: A language is known from so many documents on. Its common words are those that stand twice or more in at least this share of them,
+#: the most usual ones first, up to a number that keeps the counts of a document small.
+MIN_DOCUMENTS = 20
+COMMON_SHARE = 0.1
+COMMON_WORDS = 12
 #: Character classes besides lower-case letters, white space and the rest.
 CLASSES = [r"\p{Lu}", r"\p{Nd}", r"[.,;:!?'\x22()-]"]
 #: Largest distance, from 0 to 1, of a document that is kept.
@@ -76,15 +73,38 @@ def repeated_window_words(words: Column, size: int = 8) -> Column:
     return F.when(F.size(words) < size, F.lit(0).cast("long")).otherwise(let(windows, count))
 
 
-def counts(text: Column) -> Column:
-    """A struct of a text's counts, its common words and its character classes."""
+def text_words(text: Column) -> Column:
+    trimmed = F.btrim(text, F.lit(" \t\n\x0b\f\r"))
+    return let(trimmed, lambda t: F.when(t == "", F.array().cast("array<string>")).otherwise(F.split(t, f"{SPACE}+")))
+
+
+def common_words(docs: DataFrame) -> dict[str, list[str]]:
+    """The common words of each language of ``docs`` that has enough documents.
+
+    Only words that a document repeats are counted, once for each document.
+    """
+    labelled = docs.where(F.col("lang").isNotNull() & (F.length("text") > 0))
+    again = lambda words: F.filter(words, lambda w, i: (w == F.get(words, i + 1)) & ~F.coalesce(w == F.get(words, i - 1), F.lit(False)))
+    repeated = labelled.select("lang", F.explode(let(F.array_sort(text_words(F.col("text"))), again)).alias("word"))
+    held = repeated.groupBy("lang", "word").agg(F.count(F.lit(1)).alias("n"))
+    languages = labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("documents")).where(F.col("documents") >= MIN_DOCUMENTS)
+    usual = languages.join(held, "lang", "left").where(F.col("word").isNull() | (F.col("n") >= COMMON_SHARE * F.col("documents")))
+    found: dict[str, list[str]] = {row["lang"]: [] for row in languages.select("lang").collect()}
+    for row in sorted(usual.where("word IS NOT NULL").collect(), key=lambda r: (-r["n"], r["word"])):
+        if len(found[row["lang"]]) < COMMON_WORDS:
+            found[row["lang"]].append(row["word"])
+    return found
+
+
+def counts(text: Column, common_to_any: list[str]) -> Column:
+    """A struct of a text's counts, its words out of ``common_to_any`` and its character classes."""
 
     def of_rest(rest: Column, words: Column) -> Column:
         """``rest`` is the text without its lower-case letters, so most patterns have little to search."""
         of_class = lambda pattern: F.length(rest) - F.length(F.regexp_replace(rest, f"{pattern}+", ""))
         lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
         chars = F.length(F.array_join(words, ""))
-        common = F.filter(words, lambda w: w.isin(WORDS))
+        common = F.filter(words, lambda w: w.isin(common_to_any))
         return F.struct(
             F.size(words).cast("long").alias("n_words"),
             chars.cast("long").alias("word_chars"),
@@ -92,13 +112,11 @@ def counts(text: Column) -> Column:
             let(lines, lambda kept: F.size(kept) - F.size(F.array_distinct(kept))).cast("long").alias("n_dup_lines"),
             repeated_window_words(words).alias("n_repeat_words"),
             F.array(F.length(text) - F.length(rest), *(of_class(c) for c in CLASSES), F.length(text) - chars).alias("classes"),
-            let(common, lambda found: F.array(*(F.size(found) - F.size(F.array_remove(found, w)) for w in WORDS))).alias("common"),
+            let(common, lambda found: F.array(*(F.size(found) - F.size(F.array_remove(found, w)) for w in common_to_any))).alias("common"),
             F.length(text).alias("n_chars"),
         )
 
-    trimmed = F.btrim(text, F.lit(" \t\n\x0b\f\r"))
-    words = let(trimmed, lambda t: F.when(t == "", F.array().cast("array<string>")).otherwise(F.split(t, f"{SPACE}+")))
-    return let(words, lambda w: let(F.regexp_replace(text, r"\p{Ll}+", ""), lambda rest: of_rest(rest, w)))
+    return let(text_words(text), lambda w: let(F.regexp_replace(text, r"\p{Ll}+", ""), lambda rest: of_rest(rest, w)))
 
 
 def shares(amounts: Column, total: Column) -> Column:
@@ -123,14 +141,14 @@ def distributions(measured: DataFrame) -> DataFrame:
     ).withColumn("word_shares", shares(F.col("common"), F.col("n_common")))
 
 
-def references(measured: DataFrame) -> list[tuple[list[float], list[float], float]]:
-    """Mean class and word shares of the documents of each language in ``COMMON_WORDS``, and the share of common words
-    among all; at most one row for each."""
-    whole = measured.where(F.col("lang").isin(list(COMMON_WORDS)) & (F.col("n_words") >= MIN_WORDS))
+def references(measured: DataFrame, languages: list[str], n_words: int) -> list[tuple[list[float], list[float], float]]:
+    """Mean class shares and shares of the ``n_words`` common words of the documents of each language, and the share of common
+    words among all; at most one row for each."""
+    whole = measured.where(F.col("lang").isin(languages) & (F.col("n_words") >= MIN_WORDS))
     mean = lambda name, n: F.array(*(F.avg(F.col(name)[i]) for i in range(n)))
     found = whole.groupBy("lang").agg(
         mean("class_shares", len(CLASSES) + 3).alias("c"),
-        F.array(*(F.sum(F.col("common")[i]) / F.greatest(F.lit(1), F.sum("n_common")) for i in range(len(WORDS)))).alias("w"),
+        F.array(*(F.sum(F.col("common")[i]) / F.greatest(F.lit(1), F.sum("n_common")) for i in range(n_words))).alias("w"),
         (F.sum("n_common") / F.sum("n_words")).alias("common"),
     )
     return [(row.c, row.w, row.common) for row in found.orderBy("lang").collect()]
@@ -149,22 +167,26 @@ def judge_documents(docs: DataFrame) -> DataFrame:
     to an earlier one, blank lines aside) and ``n_repeat_words`` (words in windows of 8 that occur twice or more);
     ``base_failed`` (fewer than 20 words, or more than 30 % of them repeated), ``class_distance``, ``word_distance``
     and ``share_distance`` (to the nearest language; null where the document is too short to judge) and ``kept``. A null
-    text has no words. A null or unknown ``lang`` keeps a document out of the references; ``share_distance`` is also null
-    if ``lang`` is a language whose common words aren't known. Repeated rows are judged alike.
+    text has no words. Characters and common words of a language are learned from its own documents. A language with too few of
+    them isn't known, and its documents have no distances; those with a null ``lang`` are compared with all known languages.
+    Repeated rows are judged alike.
     """
-    measured = docs.select("doc_id", "lang", counts(F.coalesce("text", F.lit(""))).alias("found")).select("doc_id", "lang", "found.*")
+    learned = common_words(docs)
+    words = sorted({w for own in learned.values() for w in own}) or [""]  # no word is empty
+    measured = docs.select("doc_id", "lang", counts(F.coalesce("text", F.lit("")), words).alias("found")).select("doc_id", "lang", "found.*")
     measured = distributions(store(measured))
-    known = references(measured)
+    known = references(measured, list(learned), len(words))
     array = lambda values: F.array(*(F.lit(float(v)) for v in values))
     nearest = lambda name, side: F.least(*(distance(F.col(name), array(r[side])) for r in known * 2)) if known else F.lit(None).cast("double")
     usual = min((common for *_, common in known), default=0.0)
-    comparable = (F.col("n_words") >= MIN_WORDS) & (F.col("lang").isNull() | F.col("lang").isin(list(COMMON_WORDS)))
+    of_known = F.col("lang").isNull() | F.col("lang").isin(list(learned))
+    comparable = (F.col("n_words") >= MIN_WORDS) & of_known
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     judged = measured.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         failed.alias("base_failed"),
-        F.when(F.col("n_words") >= MIN_WORDS, nearest("class_shares", 0)).alias("class_distance"),
-        F.when(F.col("n_common") >= MIN_COMMON_WORDS, nearest("word_shares", 1)).alias("word_distance"),
+        F.when(comparable, nearest("class_shares", 0)).alias("class_distance"),
+        F.when(of_known & (F.col("n_common") >= MIN_COMMON_WORDS), nearest("word_shares", 1)).alias("word_distance"),
         F.when(comparable, lack_distance(F.col("n_common") / F.col("n_words"), usual)).alias("share_distance"),
     )
     near = (F.coalesce("class_distance", F.lit(0.0)) <= MAX_CLASS_DISTANCE) & (F.coalesce("word_distance", F.lit(0.0)) <= MAX_WORD_DISTANCE)

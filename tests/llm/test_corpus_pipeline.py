@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from shelfwise.llm.common import read_documents
 from tests.llm.texts import documents, odd_corpus
@@ -24,3 +26,12 @@ def test_odd_and_empty_tables(spark):
         for _, stage in corpus_pipeline.STAGES:
             docs = corpus_pipeline.store(stage(spark, docs, ""))
         assert bool(docs.count()) == bool(rows)
+
+
+def test_missing_languages_are_filled_in(spark, small_dir):
+    docs = read_documents(spark, small_dir)
+    partly = docs.withColumn("lang", F.when(F.col("doc_id") % 5 != 0, F.col("lang")))
+    told = corpus_pipeline.known_language(spark, partly, small_dir)
+    assert told.where("lang IS NULL").count() == 0
+    right = told.join(docs.select("doc_id", F.col("lang").alias("true_lang")).where("true_lang IS NOT NULL"), "doc_id").where("doc_id % 5 = 0")
+    assert right.where("lang = true_lang").count() >= 0.95 * right.count() > 0

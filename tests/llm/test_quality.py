@@ -6,8 +6,8 @@ import random
 import re
 from collections import Counter
 
-from shelfwise.llm.quality import judge_documents
-from tests.llm.texts import documents, odd_corpus, prose
+from shelfwise.llm.quality import common_words, document_quality, judge_documents
+from tests.llm.texts import SCHEMA, documents, odd_corpus, prose
 
 SENTENCES = "the cat of the house is in a garden and it was on the way to that town for a while, they said".split()
 
@@ -55,3 +55,28 @@ def test_no_known_language_and_empty_table(spark):
     unknown = judge_documents(documents(spark, [prose(random.Random(3), 60), None], lang=None)).collect()
     assert [r.kept for r in sorted(unknown, key=lambda r: r.doc_id)] == [True, False]
     assert judge_documents(documents(spark, [])).count() == 0
+
+
+def test_any_script_is_judged_by_its_own_documents(spark):
+    """Made-up texts of common words and random ones in scripts without capital letters; junk has random words only."""
+    rng = random.Random(6)
+    scripts = {"ar": "ابتثجحخدرسشعفقكلمنهوي", "he": "אבגדהוזחטיכלמנסעפצקרשת", "hi": "कखगचजटतदनपबमयरलवसह"}
+    rows = []
+    for lang, alphabet in scripts.items():
+        word = lambda: "".join(rng.choices(alphabet, k=rng.randrange(2, 8)))
+        common = [word() for _ in range(10)]
+        clean = [" ".join(rng.choice(common) if rng.random() < 0.4 else word() for _ in range(150)) + "." for _ in range(30)]
+        junk = [" ".join(word() for _ in range(150)) for _ in range(3)]
+        rows += [(len(rows) + i, text, lang, "s" if text in clean else "junk", 0) for i, text in enumerate(clean + junk)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    assert set(common_words(docs)) == set(scripts)
+    kept = {r.doc_id for r in judge_documents(docs).where("kept").collect()}
+    assert kept == {i for i, _, _, source, _ in rows if source == "s"}
+
+
+def test_job_returns_plain_counts(spark, scratch_dir):
+    rows = odd_corpus()
+    documents(spark, rows).write.parquet(f"{scratch_dir}/documents.parquet")
+    got = document_quality(spark, scratch_dir)
+    assert got.columns[:7] == ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"] and "kept" in got.columns
+    assert Counter(tuple(r)[:7] for r in got.collect()) == Counter((i, *plain_counts(t or "")) for i, t in rows)
