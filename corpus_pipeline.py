@@ -18,9 +18,10 @@ from shelfwise.llm.personal_data import redact
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents whose language can be told; those without any letter go."""
+    """Documents whose language can be told, each with a language; those without any letter go."""
     limit_batches(spark)
-    return identify_languages(docs).where(F.col("lang_pred") != UNDETERMINED).select(*docs.columns)
+    told = identify_languages(docs).where(F.col("lang_pred") != UNDETERMINED)
+    return told.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
