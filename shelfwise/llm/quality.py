@@ -85,12 +85,13 @@ def common_words(docs: DataFrame) -> dict[str, list[str]]:
     """
     labelled = docs.where(F.col("lang").isNotNull() & (F.length("text") > 0))
     again = lambda words: F.filter(words, lambda w, i: (w == F.get(words, i + 1)) & ~F.coalesce(w == F.get(words, i - 1), F.lit(False)))
-    repeated = labelled.select("lang", F.explode(let(F.array_sort(text_words(F.col("text"))), again)).alias("word"))
-    held = repeated.groupBy("lang", "word").agg(F.count(F.lit(1)).alias("n"))
-    languages = labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("documents")).where(F.col("documents") >= MIN_DOCUMENTS)
-    usual = languages.join(held, "lang", "left").where(F.col("word").isNull() | (F.col("n") >= COMMON_SHARE * F.col("documents")))
-    found: dict[str, list[str]] = {row["lang"]: [] for row in languages.select("lang").collect()}
-    for row in sorted(usual.where("word IS NOT NULL").collect(), key=lambda r: (-r["n"], r["word"])):
+    repeated = let(F.array_sort(text_words(F.col("text"))), again)
+    # No word is empty, so the empty text counts documents.
+    held = store(labelled.select("lang", F.explode(F.array_append(repeated, F.lit(""))).alias("word")).groupBy("lang", "word").agg(F.count(F.lit(1)).alias("n")))
+    languages = held.where((F.col("word") == "") & (F.col("n") >= MIN_DOCUMENTS)).select("lang", F.col("n").alias("documents"))
+    usual = held.where(F.col("word") != "").join(languages, "lang").where(F.col("n") >= COMMON_SHARE * F.col("documents"))
+    found: dict[str, list[str]] = {row["lang"]: [] for row in languages.collect()}
+    for row in sorted(usual.collect(), key=lambda r: (-r["n"], r["word"])):
         if len(found[row["lang"]]) < COMMON_WORDS:
             found[row["lang"]].append(row["word"])
     return found
