@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfwise.operators import feed as feed_ops
 from shelfwise.operators.frequent import frequent_values
+from shelfwise.operators.json_sales import json_sales, parsed_documents
 from shelfwise.operators.price_watch import last_known_prices
 from shelfwise.plans.workspace import run_folder
 from shelfwise.sources.readers import load_retail_tables, read_table, table_path
@@ -101,3 +103,18 @@ def feed_last_known_price(spark: SparkSession, data_dir: str) -> DataFrame:
 def frequent_feed_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Texts on more than 1% of the feed lines, per field: stray headers, default values and hot keys."""
     return frequent_values(read_feed(spark, data_dir), list(FEED_TEXT_FIELDS))
+
+
+def json_sales_load(documents: DataFrame, output_dir: str | None = None) -> DataFrame:
+    """Load sales files that are nested JSON documents (column ``text``) into typed lines, and return these.
+
+    A broken document gives no line: it is written as it came to ``quarantine`` under ``output_dir``. The lines are in ``typed_sales``.
+    """
+    spark = documents.sparkSession
+    output_dir = output_dir or run_folder(spark, "json_sales_load")
+    parsed = parsed_documents(documents)
+    broken = parsed.where(F.col("document").isNull()).drop("document")
+    write_table(broken, f"{output_dir}/quarantine", "parquet", "overwrite")
+    sales = json_sales(parsed)
+    write_table(sales, f"{output_dir}/typed_sales", "parquet", "overwrite")
+    return spark.read.schema(sales.schema).parquet(f"{output_dir}/typed_sales")
