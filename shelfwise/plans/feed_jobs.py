@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfwise.operators import feed as feed_ops
+from shelfwise.operators.feed_repair import repaired_rows
 from shelfwise.operators.frequent import frequent_values
 from shelfwise.operators.json_sales import json_sales, parsed_documents
 from shelfwise.operators.price_watch import last_known_prices
@@ -118,3 +119,22 @@ def json_sales_load(documents: DataFrame, output_dir: str | None = None) -> Data
     sales = json_sales(parsed)
     write_table(sales, f"{output_dir}/typed_sales", "parquet", "overwrite")
     return spark.read.schema(sales.schema).parquet(f"{output_dir}/typed_sales")
+
+
+def feed_repair_rejects(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Repair rejected feed lines that are only written oddly, and return each with its first field that still fails.
+
+    Under ``output_dir``, ``typed_sales`` holds kept lines as ``origin=landed`` and repaired ones as ``origin=repaired``; ``quarantine``
+    holds the raw text and reason of the others. A run replaces what an earlier one wrote, so no line is added twice.
+    """
+    output_dir = output_dir or run_folder(spark, "feed_repair_rejects")
+    typed = feed_ops.typed_feed(read_feed(spark, data_dir))
+    repaired = repaired_rows(typed)
+    sound = repaired.where(F.col("open_reason").isNull()).select("batch_id", "line_no", "received_at", *feed_ops.TYPED_FIELDS)
+    write_table(feed_ops.kept_rows(typed), f"{output_dir}/typed_sales/origin=landed", "parquet", "overwrite")
+    write_table(sound, f"{output_dir}/typed_sales/origin=repaired", "parquet", "overwrite")
+    still_open = repaired.where(F.col("open_reason").isNotNull()).select(
+        *feed_ops.FEED_KEYS, *(F.col(f"raw_{name}").alias(name) for name in FEED_TEXT_FIELDS), "open_reason"
+    )
+    write_table(still_open, f"{output_dir}/quarantine", "parquet", "overwrite")
+    return repaired.select("batch_id", "line_no", *feed_ops.TYPED_FIELDS, "open_reason")
