@@ -176,32 +176,54 @@ def drop_resent_lines(feed: DataFrame, horizon_hours: int = 72) -> DataFrame:
 # Monthly quantity per category, joined with the static masters.
 
 
-def monthly_quantity_updates(feed: DataFrame, products: DataFrame, stores: DataFrame) -> DataFrame:
-    """Running quantity per (year, month, category) of kept feed rows matched to both masters.
-
-    A stream-static inner join: each micro-batch joins the static masters,
-    broadcast by Spark when they are small. State is one row per month and
-    category.
-    """
+def matched_quantities(feed: DataFrame, products: DataFrame, stores: DataFrame) -> DataFrame:
+    """Year, month, category and quantity of the kept feed rows, one for each match with both masters."""
     typed = typed_feed(feed).where(F.col("reject_reason").isNull())
     matched = typed.join(products.select("product_id", "category"), "product_id", "inner").join(
         stores.select("store_id"), "store_id", "inner"
     )
-    return matched.groupBy(
+    return matched.select(
         F.year("transaction_date").cast("int").alias("year"),
         F.month("transaction_date").cast("int").alias("month"),
         "category",
-    ).agg(F.sum(F.col("quantity").cast("bigint")).alias("total_quantity_sold"))
+        F.col("quantity").cast("bigint").alias("total_quantity_sold"),
+    )
+
+
+def _month_sums(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("year", "month", "category").agg(F.sum("total_quantity_sold").alias("total_quantity_sold"))
+
+
+def write_monthly_quantity_stream(feed: DataFrame, products: DataFrame, stores: DataFrame, changelog_path: str, checkpoint_path: str):
+    """Start summing quantity per month and category; returns the streaming query.
+
+    Each micro-batch joins the static masters and is summed on its own; its sums are stored under its number. No state is
+    kept between micro-batches: a state store costs every micro-batch a task and files per shuffle partition, however few
+    months and categories there are.
+    """
+    store = changelog_writer(changelog_path)
+    return (
+        matched_quantities(feed, products, stores)
+        .writeStream.foreachBatch(lambda batch, number: store(_month_sums(batch), number))
+        .option("checkpointLocation", checkpoint_path)
+        .trigger(availableNow=True)
+        .start()
+    )
+
+
+def monthly_quantity_final(spark: SparkSession, changelog_path: str) -> DataFrame:
+    """Quantity per year, month and category, over the sums of all micro-batches."""
+    return _month_sums(spark.read.parquet(changelog_path))
 
 
 # Sinks.
 
 
 def changelog_writer(path: str):
-    """A foreachBatch sink appending each micro-batch's updated rows with its batch number.
+    """A foreachBatch sink storing each micro-batch's sums under its number.
 
     A replayed micro-batch overwrites its own partition (dynamic partition
-    overwrite), so replays never duplicate updates.
+    overwrite), so replays never count twice.
     """
 
     def write(batch: DataFrame, epoch_id: int) -> None:
@@ -216,13 +238,6 @@ def changelog_writer(path: str):
     return write
 
 
-def latest_versions(spark: SparkSession, changelog_path: str, keys: list[str], values: list[str]) -> DataFrame:
-    """The final table of an update stream: the last written version of each key."""
-    log = spark.read.parquet(changelog_path)
-    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("_epoch")).alias("_row"))
-    return latest.select(*keys, *[F.col(f"_row.{v}").alias(v) for v in values])
-
-
 def revenue_by_store_day_final(spark: SparkSession, changelog_path: str) -> DataFrame:
     """Revenue and units per store and sale day, over the sums of all micro-batches."""
     return _day_sums(spark.read.parquet(changelog_path)).select(
@@ -275,14 +290,3 @@ def write_append_stream(df: DataFrame, path: str, checkpoint_path: str, partitio
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     return writer.outputMode("append").trigger(availableNow=True).start()
-
-
-def write_update_stream(df: DataFrame, changelog_path: str, checkpoint_path: str):
-    """Start an update-mode stream whose updates go to a changelog table."""
-    return (
-        df.writeStream.foreachBatch(changelog_writer(changelog_path))
-        .outputMode("update")
-        .option("checkpointLocation", checkpoint_path)
-        .trigger(availableNow=True)
-        .start()
-    )

@@ -136,3 +136,15 @@ def test_a_batch_in_two_files_is_loaded_whole(spark, scratch_dir):
     fs.run_to_end(fs.start_feed_load(*args))
     fs.run_to_end(fs.start_feed_load(*args))
     assert sorted(r["line_no"] for r in spark.read.parquet(args[2]).collect()) == [2, 3, 4, 12, 13, 14]
+
+
+def test_monthly_quantity_stream_keeps_no_state(spark, landing, scratch_dir):
+    """A product listed twice counts twice; a line without a store or of bad quantity doesn't count."""
+    products = spark.createDataFrame([("p1", "Tea"), ("p1", "Drinks")], "product_id string, category string")
+    stores = spark.createDataFrame([("s1",)], "store_id string")
+    log, chk = os.path.join(scratch_dir, "months"), os.path.join(scratch_dir, "months-chk")
+    query = fs.write_monthly_quantity_stream(fs.read_landed_feed(spark, landing, 1), products, stores, log, chk)
+    fs.run_to_end(query)
+    assert query.lastProgress["stateOperators"] == []
+    got = sorted(tuple(r) for r in fs.monthly_quantity_final(spark, log).collect())
+    assert got == [(2025, 9, "Drinks", 1), (2025, 9, "Tea", 1), (2025, 10, "Drinks", 8), (2025, 10, "Tea", 8)]
