@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -105,7 +106,9 @@ def write_revenue_stream(feed: DataFrame, changelog_path: str, checkpoint_path:
 
 # Re-delivered lines: drop a line whose id landed within the horizon before it.
 
-_DEDUP_STATE = "latest_received_us long"
+# Ids share a state by hash: one Python call then settles many ids at once. Changing the number needs a new checkpoint.
+_DEDUP_GROUPS = 256
+_DEDUP_STATE = "ids array<string>, latest_received_us array<long>"
 
 
 def _dedup_schema() -> str:
@@ -137,18 +140,24 @@ def _make_dedup(horizon_us: int):
         if not chunks:
             return
         rows = pd.concat(chunks, ignore_index=True).sort_values(["batch_id", "line_no"], kind="stable")
-        arrived = rows["_received_us"].astype("int64")
-        earlier = arrived.cummax().shift(1)
+        ids, arrived = rows["transaction_id"], rows["_received_us"].astype("int64")
+        latest = arrived.groupby(ids).max()
+        earlier = arrived.groupby(ids).cummax().groupby(ids).shift(1)
         if state.exists:
-            seen = state.get[0]
-            earlier = earlier.fillna(seen).clip(lower=seen)
-        keep = earlier.isna() | (arrived - earlier > horizon_us)
-        latest = int(arrived.max()) if not state.exists else max(int(arrived.max()), state.get[0])
-        state.update((latest,))
-        state.setTimeoutTimestamp(max(latest // 1000 + horizon_us // 1000, state.getCurrentWatermarkMs() + 1))
-        kept = rows[keep.to_numpy()].drop(columns=["_received_us"])
+            known, times = state.get
+            seen = pd.Series(times, index=known, dtype="int64")
+            earlier = np.fmax(earlier, ids.map(seen))
+            latest = pd.concat([seen, latest]).groupby(level=0).max()
+        watermark_ms = state.getCurrentWatermarkMs()
+        latest = latest[latest + horizon_us >= watermark_ms * 1000]
+        if len(latest):
+            state.update((latest.index.tolist(), latest.tolist()))
+            state.setTimeoutTimestamp(max((int(latest.max()) + horizon_us) // 1000, watermark_ms + 1))
+        elif state.exists:
+            state.remove()
+        kept = rows[(earlier.isna() | (arrived - earlier > horizon_us)).to_numpy()]
         if len(kept):
-            yield kept
+            yield kept.drop(columns=["_received_us", "_group"])
 
     return _drop_resent
 
@@ -157,20 +166,21 @@ def drop_resent_lines(feed: DataFrame, horizon_hours: int = 72) -> DataFrame:
     """Feed lines without an earlier line of the same id landed at most ``horizon_hours`` before.
 
     Earlier means a smaller (batch_id, line_no); it may itself have been
-    dropped. Lines without an id are all kept. Per id the state is the latest
-    landing time seen, dropped once the watermark passes it by the horizon.
+    dropped. Lines without an id are all kept. The state is the latest landing
+    time seen of each id, dropped once the watermark passes it by the horizon.
     Repeats within a file mostly go before the shuffle; the remaining rows of
     one id are sorted within a micro-batch, which holds a bounded number of
     landing files.
     """
     horizon_us = horizon_hours * 3_600_000_000
-    feed = feed.mapInArrow(first_of_each_file, feed.schema).withWatermark("received_at", ARRIVAL_DELAY)
-    named = feed.where(F.col("transaction_id").isNotNull()).withColumn("_received_us", F.unix_micros("received_at"))
-    deduped = named.groupBy("transaction_id").applyInPandasWithState(
+    first = feed.where(F.col("transaction_id").isNotNull()).mapInArrow(first_of_each_file, feed.schema)
+    named = first.withWatermark("received_at", ARRIVAL_DELAY).withColumns(
+        {"_received_us": F.unix_micros("received_at"), "_group": F.pmod(F.xxhash64("transaction_id"), F.lit(_DEDUP_GROUPS))}
+    )
+    deduped = named.groupBy("_group").applyInPandasWithState(
         _make_dedup(horizon_us), _dedup_schema(), _DEDUP_STATE, "append", GroupStateTimeout.EventTimeTimeout
     )
-    unnamed = feed.where(F.col("transaction_id").isNull())
-    return deduped.unionByName(unnamed)
+    return deduped.unionByName(feed.where(F.col("transaction_id").isNull()))
 
 
 # Monthly quantity per category, joined with the static masters.
@@ -285,8 +295,18 @@ def start_feed_load(
 
 
 def write_append_stream(df: DataFrame, path: str, checkpoint_path: str, partition_by: list[str] | None = None):
-    """Start an exactly-once Parquet file sink for an append-only stream."""
+    """Start an exactly-once Parquet file sink for an append-only stream.
+
+    State is split over one task per core of the cluster. Every micro-batch opens and writes each part of it, so the many small
+    shuffle partitions that suit a large batch job would take most of a stream's time. The checkpoint keeps the number.
+    """
     writer = df.writeStream.format("parquet").option("path", path).option("checkpointLocation", checkpoint_path)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    return writer.outputMode("append").trigger(availableNow=True).start()
+    conf, name = df.sparkSession.conf, "spark.sql.shuffle.partitions"
+    usual = conf.get(name)
+    conf.set(name, min(int(usual), df.sparkSession.sparkContext.defaultParallelism))
+    try:
+        return writer.outputMode("append").trigger(availableNow=True).start()
+    finally:
+        conf.set(name, usual)

@@ -148,3 +148,19 @@ def test_monthly_quantity_stream_keeps_no_state(spark, landing, scratch_dir):
     assert query.lastProgress["stateOperators"] == []
     got = sorted(tuple(r) for r in fs.monthly_quantity_final(spark, log).collect())
     assert got == [(2025, 9, "Drinks", 1), (2025, 9, "Tea", 1), (2025, 10, "Drinks", 8), (2025, 10, "Tea", 8)]
+
+
+def test_dedup_state_is_shared_by_ids_and_split_by_core(spark, scratch_dir):
+    """Made-up lines: 1,000 ids landed twice, 50 hours apart, then once more after 73 hours."""
+    root = os.path.join(scratch_dir, "many-ids")
+    for batch, hours in enumerate((0, 50, 123)):
+        lines = [_line(batch, n, f"id{n}", T0 + dt.timedelta(hours=hours)) for n in range(1000)]
+        spark.createDataFrame(lines, FEED_SCHEMA).coalesce(1).write.mode("append").parquet(root)
+        time.sleep(1.1)
+    query = fs.write_append_stream(fs.drop_resent_lines(fs.read_landed_feed(spark, root, 1)), f"{scratch_dir}/many", f"{scratch_dir}/many-chk")
+    fs.run_to_end(query)
+    kept = spark.read.schema(FEED_SCHEMA).parquet(f"{scratch_dir}/many").groupBy("batch_id").count().collect()
+    assert sorted(tuple(r) for r in kept) == [(0, 1000), (2, 1000)]
+    state = query.lastProgress["stateOperators"][0]
+    assert state["numRowsTotal"] <= 256
+    assert state["numShufflePartitions"] <= spark.sparkContext.defaultParallelism
