@@ -175,21 +175,16 @@ def change_audit(history: DataFrame, typed: DataFrame) -> DataFrame:
     """Pairs of a kept feed row and a history row with its id where a sales field differs.
 
     changed_columns lists the differing fields among store_id, product_id,
-    quantity and price, in that order (nulls and NaN compare equal). Identical
-    history rows are collapsed into one version with a count before the join
-    and expanded after it, so repeated history rows cost one lookup.
+    quantity and price, in that order (nulls and NaN compare equal). Each
+    history row is shuffled once, for the join: collapsing repeated rows first
+    would shuffle the whole history a second time.
     """
     compared = ("store_id", "product_id", "quantity", "price")
     feed = typed.where(F.col("reject_reason").isNull() & F.col("transaction_id").isNotNull()).select(
         "batch_id", "line_no", "transaction_id", *[F.col(c).alias(f"new_{c}") for c in compared]
     )
-    versions = (
-        history.where(F.col("transaction_id").isNotNull())
-        .groupBy("transaction_id", *compared)
-        .agg(F.count(F.lit(1)).alias("_copies"))
-        .select("transaction_id", "_copies", *[F.col(c).alias(f"old_{c}") for c in compared])
-    )
-    paired = feed.join(versions, "transaction_id", "inner")
+    old = history.select("transaction_id", *[F.col(c).alias(f"old_{c}") for c in compared])
+    paired = feed.join(old, "transaction_id", "inner")
     changed = F.filter(
         F.array(*[F.when(~_same(F.col(f"old_{c}"), F.col(f"new_{c}")), F.lit(c)) for c in compared]),
         lambda x: x.isNotNull(),
@@ -197,7 +192,6 @@ def change_audit(history: DataFrame, typed: DataFrame) -> DataFrame:
     return (
         paired.withColumn("changed_columns", changed)
         .where(F.size("changed_columns") > 0)
-        .withColumn("_copy", F.explode(F.array_repeat(F.lit(1), F.col("_copies").cast("int"))))
         .select(
             "batch_id",
             "line_no",

@@ -67,6 +67,19 @@ def test_change_audit_lists_changed_fields(spark):
     ]
 
 
+def test_change_audit_shuffles_the_history_once(spark):
+    history = spark.createDataFrame([("a", "s1", "p1", 1, "d", 1.0)] * 3, SALES_DDL)
+    usual = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        audit = feed.change_audit(history, feed.typed_feed(_feed(spark, [_line(1, 2, "a", q="2")])))
+        plan = audit._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", usual)
+    assert plan.count("Exchange hashpartitioning") == 2
+    assert audit.count() == 3
+
+
 def test_batch_quality_counts(spark):
     late_day = "2025-10-01"
     rows = [
