@@ -111,6 +111,30 @@ LINEAGE = ("feed_batch_id", "feed_line_no")
 LINEAGE_FIELDS = (T.StructField(LINEAGE[0], T.LongType()), T.StructField(LINEAGE[1], T.IntegerType()))
 
 
+# Ids are marked by hash in a map of this many bits, 32 MB at most however many ids there are.
+_ID_BITS = 2**28
+
+
+def _without_ids(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """``rows`` whose transaction_id is not in ``ids``; rows without an id stay.
+
+    Most sales are never sent again. A bit map of the hashed ids, small enough for every task, tells which rows surely
+    have no match; these skip the shuffle. Only the others are joined with the ids themselves, which decides.
+    """
+    place = F.pmod(F.xxhash64("transaction_id"), F.lit(_ID_BITS))
+    marks = (
+        ids.select(F.bitmap_bucket_number(place).alias("_bucket"), F.bitmap_bit_position(place).alias("_bit"))
+        .groupBy("_bucket")
+        .agg(F.bitmap_construct_agg("_bit").alias("_marks"))
+    )
+    bit = F.bitmap_bit_position(place)
+    byte = F.substring("_marks", (F.floor(bit / 8) + 1).cast("int"), F.lit(1))
+    marked = F.coalesce(F.getbit(F.conv(F.hex(byte), 16, 10).cast("int"), (bit % 8).cast("int")) == 1, F.lit(False))
+    looked_up = rows.withColumn("_bucket", F.bitmap_bucket_number(place)).join(F.broadcast(marks), "_bucket", "left")
+    unmatched = looked_up.where(~marked).select(*rows.columns)
+    return unmatched.unionByName(looked_up.where(marked).select(*rows.columns).join(ids, "transaction_id", "left_anti"))
+
+
 def merge_into_history(history: DataFrame, typed: DataFrame) -> DataFrame:
     """Sales history with kept feed rows merged in by transaction_id, newest feed version winning.
 
@@ -157,8 +181,7 @@ def merge_into_history(history: DataFrame, typed: DataFrame) -> DataFrame:
         old = history.select(*fields, *LINEAGE)
     else:
         old = history.select(*fields, F.lit(None).cast("long").alias(LINEAGE[0]), F.lit(None).cast("int").alias(LINEAGE[1]))
-    feed_ids = latest.where(~no_id).select("transaction_id")
-    kept_history = old.join(feed_ids, "transaction_id", "left_anti")
+    kept_history = _without_ids(old, feed.where(~no_id).select("transaction_id").distinct())
     return kept_history.select(*fields, F.lit("history").alias("source"), *LINEAGE).unionByName(
         latest.select(
             *fields, F.lit("feed").alias("source"), F.col("batch_id").alias(LINEAGE[0]), F.col("line_no").alias(LINEAGE[1])

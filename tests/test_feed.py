@@ -8,6 +8,7 @@ import datetime as dt
 import math
 
 from shelfwise.operators import feed
+from tests.test_plans import plan_text
 
 FEED_DDL = (
     "batch_id long, file_name string, line_no int, received_at timestamp, transaction_id string, store_id string, "
@@ -113,3 +114,15 @@ def test_merge_job_run_on_its_own_result_changes_nothing(spark, odd_dir, scratch
     twice = feed_upsert_transactions(spark, folder, os.path.join(scratch_dir, "two"))
     columns = [c for c in once.columns if c != "source"]
     assert once.count() == twice.count() and once.select(columns).exceptAll(twice.select(columns)).count() == 0
+
+
+def test_merge_shuffles_only_history_rows_that_the_feed_may_name(spark, monkeypatch):
+    ids = [None, "a", "b", "b", "c", "d", ""]
+    history = spark.createDataFrame([(i, "s", "p", n, "2024-01-01", 1.0) for n, i in enumerate(ids)], SALES_DDL)
+    landed = feed.typed_feed(_feed(spark, [_line(1, n, i, q="9") for n, i in enumerate(["b", "x", None, "b"])]))
+    merged = lambda: feed.merge_into_history(history, landed)
+    assert "getbit" in plan_text(merged())
+    expected = sorted([("", 6), ("None", 0), ("a", 1), ("c", 4), ("d", 5), ("b", 9), ("x", 9), ("None", 9)])
+    for bits in (feed._ID_BITS, 1):  # With one bit every id seems to match, and the join alone decides.
+        monkeypatch.setattr(feed, "_ID_BITS", bits)
+        assert sorted((str(row["transaction_id"]), row["quantity"]) for row in merged().collect()) == expected
