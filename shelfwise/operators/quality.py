@@ -52,14 +52,24 @@ def null_rows(df: DataFrame, column: str) -> DataFrame:
     return df.where(F.col(column).isNull())
 
 
+def _copies_together(df: DataFrame) -> DataFrame:
+    """``df`` with equal rows in one partition, so that they are compared there.
+
+    Whole rows seldom repeat: collapsing them before the shuffle would hold nearly every row of an input split in one
+    task's memory and spare the shuffle little.
+    """
+    return df.repartition(*(F.col(f"`{c}`") for c in df.columns))
+
+
 def duplicate_summary(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """One row: row_count, distinct_count over the chosen columns, has_duplicates.
 
     Nulls count as one value, NaN equals NaN. Nothing is removed; an empty
     table gives 0, 0, false.
     """
+    whole_rows = columns is None
     columns = _check_columns(df, columns)
-    groups = df.groupBy(*columns).agg(F.count(F.lit(1)).alias("_rows"))
+    groups = (_copies_together(df) if whole_rows else df).groupBy(*columns).agg(F.count(F.lit(1)).alias("_rows"))
     summary = groups.agg(
         F.coalesce(F.sum("_rows"), F.lit(0)).cast("bigint").alias("row_count"),
         F.count(F.lit(1)).cast("bigint").alias("distinct_count"),

@@ -8,6 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfwise.operators import quality
+from shelfwise.sources.readers import load_retail_tables
+from tests.test_plans import plan_text
 
 SALES_DDL = "transaction_id string, store_id string, product_id string, quantity int, transaction_date string, price float"
 
@@ -47,6 +49,21 @@ def test_duplicate_summary_treats_nulls_as_equal(spark):
     assert (empty["row_count"], empty["distinct_count"], empty["has_duplicates"]) == (0, 0, False)
 
 
+def test_whole_rows_are_shuffled_before_they_are_collapsed(spark, small_dir):
+    sales = load_retail_tables(spark, small_dir).sales
+    for df in (quality.duplicate_summary(sales),):
+        tree = plan_text(df).split("\n\n")[0]
+        below_shuffle = tree[tree.rindex("Exchange"):]
+        assert "Aggregate" not in below_shuffle and "Scan parquet" in below_shuffle
+
+
+def test_equal_numbers_written_differently_meet_after_the_shuffle(spark):
+    rows = [(0.0, float("nan"), None), (-0.0, float("nan"), None), (0.0, -float("nan"), None)] * 5
+    df = spark.createDataFrame(rows, "a double, b double, c string").repartition(5)
+    assert quality.deduplicate(df).count() == 1
+    assert quality.duplicate_summary(df).first()["distinct_count"] == 1
+
+
 def test_duplicate_summary_nan_equals_nan(spark):
     df = spark.createDataFrame([(math.nan,), (math.nan,), (1.0,)], "p float")
     assert quality.duplicate_summary(df).first()["distinct_count"] == 2
