@@ -2,6 +2,7 @@
 
 Files are picked up in landing order, a bounded number per micro-batch
 (``maxFilesPerTrigger``), so each micro-batch holds whole landing batches.
+A long backlog is taken in larger steps (``backlog_share``).
 Progress lives in each query's checkpoint folder: a restart resumes after the
 last committed micro-batch, and every sink here is idempotent for a replayed
 micro-batch, so nothing is lost or counted twice.
@@ -41,6 +42,16 @@ def read_landed_feed(spark: SparkSession, landing_dir: str, files_per_trigger: i
     )
 
 
+def backlog_share(spark: SparkSession, landing_dir: str, micro_batches: int = 24, at_least: int = 16) -> int:
+    """Files per micro-batch with which what has landed is taken in about ``micro_batches`` steps.
+
+    Every micro-batch has a cost of its own, however little it holds. With a fixed number of files, a long backlog of
+    small files would take time by their number and not by their size.
+    """
+    landed = len(spark.read.schema(FEED_SCHEMA).parquet(landing_dir).inputFiles())
+    return max(at_least, -(-landed // micro_batches))
+
+
 def run_to_end(query) -> None:
     """Block until a query started with an available-now trigger has processed everything."""
     query.awaitTermination()

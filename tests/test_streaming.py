@@ -164,3 +164,17 @@ def test_dedup_state_is_shared_by_ids_and_split_by_core(spark, scratch_dir):
     state = query.lastProgress["stateOperators"][0]
     assert state["numRowsTotal"] <= 256
     assert state["numShufflePartitions"] <= spark.sparkContext.defaultParallelism
+
+
+def test_long_backlog_is_taken_in_few_micro_batches(spark, scratch_dir):
+    landed = dt.datetime(2025, 10, 20, 8)
+    lines = [_line(i, 2, f"t{i}", landed, day="2025-10-01") for i in range(60)]  # made up
+    landing = f"{scratch_dir}/backlog"
+    spark.createDataFrame(lines, FEED_SCHEMA).repartitionByRange(60, "batch_id").write.parquet(landing)
+    share = fs.backlog_share(spark, landing, micro_batches=3, at_least=4)
+    assert share == 20 and fs.backlog_share(spark, landing, micro_batches=30, at_least=4) == 4
+    late = fs.late_sales(fs.read_landed_feed(spark, landing, share))
+    query = fs.write_append_stream(late, f"{scratch_dir}/late", f"{scratch_dir}/late-checkpoint")
+    fs.run_to_end(query)
+    assert spark.read.parquet(f"{scratch_dir}/late").count() == 60
+    assert query.lastProgress["batchId"] <= 3
