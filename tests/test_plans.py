@@ -72,3 +72,14 @@ def test_partitioned_export_prunes_partitions(spark, small_dir, scratch_dir):
 def test_profile_scans_each_table_once(spark, small_dir):
     plan = plan_text(retail_reports.input_quality_report(spark, small_dir)).split("\n\n")[0]
     assert plan.count("Scan parquet") == 3
+
+
+def test_monthly_quantity_shuffles_no_store_ids_to_the_products(spark, small_dir):
+    usual = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        lines = retail_reports.monthly_quantity(spark, small_dir)._jdf.queryExecution().executedPlan().toString().splitlines()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", usual)
+    shuffled = [lines[i + 1] for i, line in enumerate(lines) if "Exchange hashpartitioning(product_id" in line]
+    assert len(shuffled) == 2 and not any("store_id" in line for line in shuffled)
