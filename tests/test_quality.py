@@ -97,6 +97,18 @@ def test_table_profile(spark):
     assert got["id"]["key_duplicates"] == 1 and got["v"]["key_duplicates"] is None
 
 
+def test_table_profile_tells_nulls_apart_and_shuffles_once(spark):
+    rows = [("k1", None, "a", 0.0), ("k1", "a", None, 0.0), ("k2", "a", "b", -0.0), ("k2", "a", "b", 0.0), ("k3", "a", "b", math.nan)]
+    df = spark.createDataFrame([*rows, (None, None, "a", 1.0), (None, "a", None, 1.0)], "id string, v string, w string, p float")
+    profile = quality.table_profile(df, "t")
+    got = {r["column_name"]: r for r in profile.collect()}
+    assert got["id"]["row_count"] == 7 and got["id"]["distinct_rows"] == 6 and got["id"]["key_duplicates"] == 2
+    assert [got[c]["null_count"] for c in ("id", "v", "w", "p")] == [2, 2, 2, 0]
+    # Rows are shuffled once, as hashes; the other exchange gathers the totals.
+    plan = profile._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1]
+    assert plan.count("Exchange ") == 2
+
+
 def test_dimension_key_conflicts(spark):
     rows = [("p1", "x", "c"), ("p1", "x", "c"), ("p2", "y", "c"), ("p2", "y", "d"), ("p3", "z", "c"), (None, "n", "c"), (None, "n", "d")]
     df = spark.createDataFrame(rows, "product_id string, product_name string, category string")
