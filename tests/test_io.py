@@ -6,6 +6,7 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfwise.sources import SALES_SCHEMA, read_csv_typed, read_table, write_report, write_table
@@ -118,3 +119,17 @@ def test_command_line_runs_a_job(spark, small_dir, scratch_dir):
     assert read_table(spark, out, "csv").count() > 0
     with pytest.raises(SystemExit):
         find_job("no_such_job")
+
+
+def test_partitioned_write_keeps_a_folder_in_one_file_when_a_task_size_is_passed(spark, scratch_dir):
+    rows = spark.range(0, 40_000, 1, 4).select((F.col("id") % 200).alias("day"), F.sha2(F.col("id").cast("string"), 256).alias("text"))
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    usual = spark.conf.get(size)
+    spark.conf.set(size, "100k")
+    try:
+        write_table(rows, f"{scratch_dir}/days", "parquet", "overwrite", ["day"])
+    finally:
+        spark.conf.set(size, usual)
+    written = spark.read.parquet(f"{scratch_dir}/days")
+    assert written.count() == 40_000
+    assert len(written.inputFiles()) == 200
